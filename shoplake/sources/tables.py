@@ -8,9 +8,19 @@ drifts fails loudly instead of changing results.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 _VALUE_COLUMNS = (
     "value_id BIGINT, entity_type_id INT, attribute_id BIGINT, store_id INT, entity_id BIGINT, value {}"
@@ -95,9 +105,22 @@ VALUE_TABLES: dict[str, str] = {
 }
 
 
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+_COLUMN = re.compile(r"(\w+) (DECIMAL\((\d+),(\d+)\)|\w+)")
+
+
 def schema_of(name: str) -> StructType:
-    """StructType of a shop table."""
-    return StructType.fromDDL(SCHEMAS[name])
+    """StructType of a shop table (no session needed)."""
+    fields = []
+    for column, type_name, precision, scale in _COLUMN.findall(SCHEMAS[name]):
+        data_type = DecimalType(int(precision), int(scale)) if precision else _SIMPLE_TYPES[type_name]
+        fields.append(StructField(column, data_type, True))
+    return StructType(fields)
 
 
 def table_path(tables_dir: str, name: str) -> str:
