@@ -131,15 +131,14 @@ def product_by_sku(
     first = (
         products.where(F.col("sku").isNotNull())
         .groupBy(sku_key("sku", folded).alias("sku_key"))
-        .agg(F.min("entity_id").alias("product_id"))
+        .agg(F.min("entity_id").alias("product_id"), F.min_by("type_id", "entity_id").alias("type_id"))
     )
-    types = products.select(F.col("entity_id").alias("product_id"), "type_id").distinct()
     names = (
         varchar_values.where(F.col("attribute_id") == F.lit(name_attribute))
         .groupBy(F.col("entity_id").alias("product_id"))
         .agg(F.min(F.struct("store_id", (-F.col("value_id")).alias("newest"), "value")).alias("first"))
         .select("product_id", F.col("first.value").alias("name"))
     )
-    return first.join(types, "product_id", "left").join(names, "product_id", "left").select(
+    return first.join(names, "product_id", "left").select(
         "sku_key", "product_id", "type_id", "name"
     )

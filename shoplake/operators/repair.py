@@ -108,14 +108,19 @@ def repair_audit(
     products: DataFrame,
     varchar_values: DataFrame,
     options: RepairOptions = RepairOptions(),
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """One audit row per repair case, with the new ids of the children it creates.
 
     Columns: ``AUDIT_COLUMNS`` plus ``product_id``, ``product_type`` and
-    ``product_name`` of the SKU's product (NULL without one).
+    ``product_name`` of the SKU's product (NULL without one). ``orders``, a
+    DataFrame with an ``order_id`` column, restricts the repair to those
+    orders; by default every order is repaired.
     """
     quote_orphans = orphan_lines(quote_lines, QUOTE, options.folded)
     order_orphans = orphan_lines(order_lines, ORDER, options.folded)
+    if orders is not None:
+        order_orphans = order_orphans.join(orders.select("order_id").distinct(), "order_id", "left_semi")
     keys = quote_line_keys(quote_lines)
     reached = order_quotes(order_orphans, keys)
     pairs = pair_orphans(quote_orphans, order_orphans, reached)
@@ -198,9 +203,7 @@ def quote_children(
         F.col("product_type").alias("child_product_type"),
         "product_name",
     )
-    parents = (
-        quote_lines.join(made.select("item_id"), "item_id", "left_semi").distinct().join(made, "item_id")
-    )
+    parents = quote_lines.join(made, "item_id").distinct()
     schema = schema_of("sales_flat_quote_item")
     types = {f.name: f.dataType for f in schema.fields}
     rules: dict[str, Column] = {c: F.col(c) for c in QUOTE_COPIED}
@@ -232,9 +235,7 @@ def order_children(
         F.col("product_type").alias("child_product_type"),
         "product_name",
     )
-    parents = (
-        order_lines.join(made.select("item_id"), "item_id", "left_semi").distinct().join(made, "item_id")
-    )
+    parents = order_lines.join(made, "item_id").distinct()
     schema = schema_of("sales_flat_order_item")
     types = {f.name: f.dataType for f in schema.fields}
     rules: dict[str, Column] = {c: F.col(c) for c in ORDER_COPIED}
