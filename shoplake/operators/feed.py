@@ -83,7 +83,8 @@ def _format(df: DataFrame, with_url_key: bool, with_store: bool = False) -> Data
     return df.select(*columns)
 
 
-def _newest_day_first(df: DataFrame, *leading: str) -> DataFrame:
+def newest_first(df: DataFrame, *leading: str) -> DataFrame:
+    """Sort by creation day, newest first, NULL days last; ``entity_id`` breaks ties repeatably."""
     day = F.to_date("created_at")
     keys = [F.col(c) for c in leading] + [day.desc_nulls_last(), F.col("entity_id")]
     return df.orderBy(*keys)
@@ -122,7 +123,7 @@ def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = Tru
     )
     feed = _attach_prices_stock_images(feed, t, cfg)
     if sort:
-        feed = _newest_day_first(feed)
+        feed = newest_first(feed)
     return _format(feed, cfg.with_url_key)
 
 
@@ -185,7 +186,7 @@ def product_feed_by_store(
     feed = expanded.join(urls, ["entity_id", "store_id"], "left")
     feed = _attach_prices_stock_images(feed, t, cfg)
     if sort:
-        feed = _newest_day_first(feed, "store_id")
+        feed = newest_first(feed, "store_id")
     return _format(feed, with_url_key=False, with_store=True)
 
 
@@ -232,7 +233,7 @@ def product_feed_literal(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bo
     )
     feed = _attach_prices_stock_images(feed, t, cfg)
     if sort:
-        feed = _newest_day_first(feed)
+        feed = newest_first(feed)
     return _format(feed, with_url_key=False)
 
 

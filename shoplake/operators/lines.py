@@ -69,9 +69,22 @@ def orphan_lines(lines: DataFrame, side: str, folded: bool = False) -> DataFrame
     return groups.select(*columns, "sku", "sku_key", "created_at")
 
 
-def quote_line_keys(quote_lines: DataFrame) -> DataFrame:
-    """Each existing quote line id with its quote, copies counted once."""
-    return quote_lines.select("item_id", "quote_id").distinct()
+def quote_line_keys(quote_lines: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Each existing quote line that a row of ``pointers`` names in ``quote_item_id``, with its quote.
+
+    Only the pointed-to lines are kept (a semi-join against the pointers, for
+    example the order orphans), so the de-duplicating aggregate shuffles that
+    set rather than every quote line. Copies share ``item_id`` and ``quote_id``.
+    """
+    wanted = pointers.where(F.col("quote_item_id").isNotNull()).select(
+        F.col("quote_item_id").alias("item_id")
+    )
+    return (
+        quote_lines.select("item_id", "quote_id")
+        .join(wanted, "item_id", "left_semi")
+        .groupBy("item_id")
+        .agg(F.min("quote_id").alias("quote_id"))
+    )
 
 
 def order_quotes(order_orphans: DataFrame, quote_keys: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ child does not set are NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -121,7 +122,7 @@ def repair_audit(
     order_orphans = orphan_lines(order_lines, ORDER, options.folded)
     if orders is not None:
         order_orphans = order_orphans.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-    keys = quote_line_keys(quote_lines)
+    keys = quote_line_keys(quote_lines, order_orphans)
     reached = order_quotes(order_orphans, keys)
     pairs = pair_orphans(quote_orphans, order_orphans, reached)
     catalog = product_by_sku(products, varchar_values, options.name_attribute, options.folded)
@@ -254,3 +255,41 @@ def order_children(
         }
     )
     return _child(parents, "sales_flat_order_item", rules)
+
+
+def select_orders(order_headers: DataFrame, increment_ids: Sequence[int | str] | DataFrame) -> DataFrame:
+    """Order ids (``order_id``) of the orders with the given customer-facing numbers.
+
+    ``order_headers`` has ``entity_id`` and the text ``increment_id``. A list
+    argument may mix integers, compared numerically (``123`` finds
+    ``'000000123'``), and strings, compared exactly (so prefixed numbers
+    work). A DataFrame argument is matched exactly on its first column, as a
+    semi-join, for selections too large for a list.
+    """
+    if isinstance(increment_ids, DataFrame):
+        wanted = increment_ids.select(F.col(increment_ids.columns[0]).cast("string").alias("increment_id"))
+        chosen = order_headers.join(wanted, "increment_id", "left_semi")
+    else:
+        numbers = [v for v in increment_ids if isinstance(v, int)]
+        texts = [v for v in increment_ids if isinstance(v, str)]
+        test = F.lit(False)
+        if numbers:
+            test = test | F.col("increment_id").try_cast("bigint").isin(numbers)
+        if texts:
+            test = test | F.col("increment_id").isin(texts)
+        chosen = order_headers.where(test)
+    return chosen.select(F.col("entity_id").alias("order_id")).distinct()
+
+
+def repair_order(
+    quote_lines: DataFrame,
+    order_lines: DataFrame,
+    products: DataFrame,
+    varchar_values: DataFrame,
+    order_headers: DataFrame,
+    increment_ids: Sequence[int | str] | DataFrame,
+    options: RepairOptions = RepairOptions(),
+) -> DataFrame:
+    """The repair audit of the named orders only; see ``repair_audit`` and ``select_orders``."""
+    orders = select_orders(order_headers, increment_ids)
+    return repair_audit(quote_lines, order_lines, products, varchar_values, options, orders=orders)

@@ -67,14 +67,14 @@ def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each order with orphans, the quote it came from and the orphan that leads there."""
     t = ShopTables(spark, tables_dir)
     orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
-    return ln.order_quotes(orphans, ln.quote_line_keys(t[QUOTES])).select("order_id", "quote_id", "via_item_id")
+    return ln.order_quotes(orphans, ln.quote_line_keys(t[QUOTES], orphans)).select("order_id", "quote_id", "via_item_id")
 
 
 def pair_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each orphan cart line of a reached quote with the order orphan made from it."""
     t = ShopTables(spark, tables_dir)
     order_orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
-    reached = ln.order_quotes(order_orphans, ln.quote_line_keys(t[QUOTES]))
+    reached = ln.order_quotes(order_orphans, ln.quote_line_keys(t[QUOTES], order_orphans))
     pairs = ln.pair_orphans(ln.orphan_lines(t[QUOTES], ln.QUOTE), order_orphans, reached)
     return pairs.select("quote_item_id", "quote_id", "order_id", "order_item_id")
 
@@ -252,17 +252,11 @@ def quote_link_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreached_quote_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan cart lines whose quote no order with orphans reaches, and whether the quote was ordered."""
     t = ShopTables(spark, tables_dir)
-    keys = ln.quote_line_keys(t[QUOTES])
-    reached = ln.reached_quotes(ln.order_quotes(ln.orphan_lines(t[ORDERS], ln.ORDER), keys)).select("quote_id")
+    order_orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
+    keys = ln.quote_line_keys(t[QUOTES], order_orphans)
+    reached = ln.reached_quotes(ln.order_quotes(order_orphans, keys)).select("quote_id")
     ordered = (
-        t[ORDERS]
-        .where(F.col("quote_item_id").isNotNull())
-        .select(F.col("quote_item_id").alias("item_id"))
-        .distinct()
-        .join(keys, "item_id")
-        .select("quote_id")
-        .distinct()
-        .withColumn("ordered", F.lit(True))
+        ln.quote_line_keys(t[QUOTES], t[ORDERS]).select("quote_id").distinct().withColumn("ordered", F.lit(True))
     )
     return (
         ln.orphan_lines(t[QUOTES], ln.QUOTE)

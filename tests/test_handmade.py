@@ -5,7 +5,14 @@ from decimal import Decimal
 from rows import EAV, TS, tables, value
 
 from shoplake.operators import feed, sheet
-from shoplake.operators.repair import RepairOptions, order_children, quote_children, repair_audit
+from shoplake.operators.repair import (
+    RepairOptions,
+    order_children,
+    quote_children,
+    repair_audit,
+    repair_order,
+    select_orders,
+)
 
 
 def _sheet_tables(spark, extra_values, products=None):
@@ -235,3 +242,24 @@ def test_repair_restricted_to_chosen_orders(spark):
         t["catalog_product_entity_varchar"], RepairOptions(), orders=chosen,
     )
     assert [(r.order_id, r.status, r.new_quote_item_id) for r in audit.collect()] == [(6, "repaired", 21)]
+
+
+def test_repair_order_by_customer_facing_number(spark):
+    quotes = [_line(10, {"quote_id": 1}, "AB-1"), _line(20, {"quote_id": 2}, "AB-1"), _line(30, {"quote_id": 3}, "AB-1")]
+    orders = [
+        _line(50, {"order_id": 5, "quote_item_id": 10}, "AB-1"),
+        _line(60, {"order_id": 6, "quote_item_id": 20}, "AB-1"),
+        _line(70, {"order_id": 7, "quote_item_id": 30}, "AB-1"),
+    ]
+    t = _repair_tables(spark, quotes, orders)
+    # Made-up order headers: one zero-padded number, one prefixed number, one plain number.
+    headers = spark.createDataFrame(
+        [(5, "000000123"), (6, "WEB-77"), (7, "124")], "entity_id BIGINT, increment_id STRING"
+    )
+    args = (t["sales_flat_quote_item"], t["sales_flat_order_item"], t["catalog_product_entity"],
+            t["catalog_product_entity_varchar"], headers)
+    by_number = repair_order(*args, [123, "WEB-77"])
+    assert sorted((r.order_id, r.status) for r in by_number.collect()) == [(5, "repaired"), (6, "repaired")]
+    by_frame = repair_order(*args, spark.createDataFrame([("124",)], "n STRING"))
+    assert [(r.order_id, r.status) for r in by_frame.collect()] == [(7, "repaired")]
+    assert select_orders(headers, ["123"]).count() == 0
