@@ -96,7 +96,7 @@ def store_override_counts(spark: SparkSession, tables_dir: str, default_store: i
     for frame in counts[1:]:
         stacked = stacked.unionByName(frame)
     codes = t["eav_attribute"].select("attribute_id", "attribute_code")
-    return stacked.join(F.broadcast(codes), "attribute_id", "left").select(
+    return stacked.join(codes, "attribute_id", "left").select(
         "value_table", "attribute_id", "attribute_code", "store_id", "rows", "null_values", "entities"
     )
 
