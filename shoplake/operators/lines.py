@@ -30,7 +30,8 @@ def single_line_groups(lines: DataFrame, document: str, folded: bool = False) ->
 
     Returns the document column, ``sku_key``, ``item_id`` of that line,
     ``configurable`` (its type is configurable) and, for order lines,
-    ``quote_item_id``; ``created_at`` describes the line as well.
+    ``quote_item_id``; ``created_at`` and ``product_type`` describe the line
+    as well.
     """
     key = sku_key("sku", folded)
     aggregates = [
@@ -38,6 +39,7 @@ def single_line_groups(lines: DataFrame, document: str, folded: bool = False) ->
         F.max("item_id").alias("last_item_id"),
         F.bool_and(F.coalesce(F.col("product_type") == F.lit(CONFIGURABLE), F.lit(False))).alias("configurable"),
         F.max("created_at").alias("created_at"),
+        F.max("product_type").alias("product_type"),
     ]
     if "quote_item_id" in lines.columns:
         aggregates.append(F.max("quote_item_id").alias("quote_item_id"))

@@ -52,9 +52,7 @@ def orphan_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def single_sku_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(order, SKU) pairs whose SKU is on exactly one line of the order, with that line."""
     lines = ShopTables(spark, tables_dir)[ORDERS]
-    groups = ln.single_line_groups(lines, "order_id").select("order_id", "sku", "item_id")
-    types = lines.select("item_id", "product_type").distinct()
-    return groups.join(types, "item_id").select("order_id", "sku", "item_id", "product_type")
+    return ln.single_line_groups(lines, "order_id").select("order_id", "sku", "item_id", "product_type")
 
 
 def orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,9 +136,9 @@ def order_tax_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     existing = (
         t[ORDERS]
+        .join(added.select("order_id"), "order_id", "left_semi")
         .select("order_id", "item_id", "tax_amount")
         .distinct()
-        .join(added.select("order_id"), "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.sum(F.coalesce("tax_amount", F.lit(0).cast("decimal(12,4)"))).alias("tax_before"))
     )
@@ -170,7 +168,11 @@ def childless_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     out = None
     for side, document, lines in _both_sides(t):
-        parents = lines.where(F.col("parent_item_id").isNotNull()).select(F.col("parent_item_id").alias("item_id"))
+        parents = (
+            lines.where(F.col("parent_item_id").isNotNull())
+            .select(F.col("parent_item_id").alias("item_id"))
+            .distinct()
+        )
         configurable = (
             lines.where(F.col("product_type") == F.lit("configurable"))
             .select("item_id", F.col(document).alias("doc_id"), "sku")
@@ -215,22 +217,21 @@ def dangling_quote_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines pointing to a cart line that does not exist."""
     t = ShopTables(spark, tables_dir)
     links = t[ORDERS].where(F.col("quote_item_id").isNotNull()).select("item_id", "order_id", "quote_item_id").distinct()
-    existing = t[QUOTES].select(F.col("item_id").alias("quote_item_id"))
+    existing = t[QUOTES].select(F.col("item_id").alias("quote_item_id")).distinct()
     return links.join(existing, "quote_item_id", "left_anti").select("item_id", "order_id", "quote_item_id")
 
 
 def unknown_line_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line SKUs matching no catalog SKU, per side, with the number of lines carrying them."""
     t = ShopTables(spark, tables_dir)
-    known = t["catalog_product_entity"].where(F.col("sku").isNotNull()).select("sku")
+    known = t["catalog_product_entity"].where(F.col("sku").isNotNull()).select("sku").distinct()
     out = None
     for side, _, lines in _both_sides(t):
         frame = (
             lines.where(F.col("sku").isNotNull())
-            .select("sku", "item_id")
-            .join(known, "sku", "left_anti")
             .groupBy("sku")
             .agg(F.count_distinct("item_id").alias("lines"))
+            .join(known, "sku", "left_anti")
             .select(F.lit(side).alias("side"), "sku", "lines")
         )
         out = frame if out is None else out.unionByName(frame)
