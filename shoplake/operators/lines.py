@@ -89,14 +89,23 @@ def quote_line_keys(quote_lines: DataFrame, pointers: DataFrame) -> DataFrame:
     )
 
 
-def order_quotes(order_orphans: DataFrame, quote_keys: DataFrame) -> DataFrame:
-    """For each order with orphans: the quote reached through its lowest orphan with an existing quote line.
+def link_quote_lines(order_orphans: DataFrame, quote_keys: DataFrame) -> DataFrame:
+    """Order orphans (``item_id``, ``order_id``, ``quote_item_id``) with ``linked_quote_id``.
 
-    ``via_item_id`` and ``quote_id`` are NULL when no orphan of the order
-    points to an existing quote line.
+    ``linked_quote_id`` is the quote of the cart line that ``quote_item_id``
+    names, NULL when that cart line does not exist.
     """
     links = quote_keys.select(F.col("item_id").alias("quote_item_id"), F.col("quote_id").alias("linked_quote_id"))
-    linked = order_orphans.select("item_id", "order_id", "quote_item_id").join(links, "quote_item_id", "left")
+    return order_orphans.select("item_id", "order_id", "quote_item_id").join(links, "quote_item_id", "left")
+
+
+def order_quotes(linked: DataFrame) -> DataFrame:
+    """For each order with orphans: the quote reached through its lowest orphan with an existing quote line.
+
+    ``linked`` is the output of ``link_quote_lines``. ``via_item_id`` and
+    ``quote_id`` are NULL when no orphan of the order points to an existing
+    quote line.
+    """
     via = F.when(F.col("linked_quote_id").isNotNull(), F.col("item_id"))
     return linked.groupBy("order_id").agg(
         F.min_by("linked_quote_id", via).alias("quote_id"),

@@ -31,12 +31,14 @@ from shoplake.operators.ids import assign_ids
 from shoplake.operators.lines import (
     ORDER,
     QUOTE,
+    link_quote_lines,
     order_quotes,
     orphan_lines,
     pair_orphans,
     product_by_sku,
     quote_line_keys,
 )
+from shoplake.sources.scratch import materialize
 from shoplake.sources.tables import schema_of
 
 REPAIRED = "repaired"
@@ -122,41 +124,46 @@ def repair_audit(
     order_orphans = orphan_lines(order_lines, ORDER, options.folded)
     if orders is not None:
         order_orphans = order_orphans.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-    keys = quote_line_keys(quote_lines, order_orphans)
-    reached = order_quotes(order_orphans, keys)
-    pairs = pair_orphans(quote_orphans, order_orphans, reached)
+    # The linked order orphans feed the quote lookup, the pairing and the
+    # order-only cases; computing them once keeps the order-line table to one
+    # scan and one aggregation.
+    linked = materialize(link_quote_lines(order_orphans, quote_line_keys(quote_lines, order_orphans)), "order-orphans")
+    reached = order_quotes(linked)
+    pairs = pair_orphans(quote_orphans, linked, reached)
     catalog = product_by_sku(products, varchar_values, options.name_attribute, options.folded)
 
-    quote_cases = pairs.join(catalog, "sku_key", "left").select(
-        "order_id",
-        "quote_id",
-        "quote_item_id",
-        "order_item_id",
-        F.when(F.col("product_id").isNull(), F.lit(NO_PRODUCT))
-        .when(F.col("order_item_id").isNotNull(), F.lit(REPAIRED))
-        .otherwise(F.lit(QUOTE_ONLY))
-        .alias("status"),
-        "product_id",
-        F.col("type_id").alias("product_type"),
-        F.col("name").alias("product_name"),
+    # The quote cases are read three times by the id assignment and once for
+    # the order-only cases, so they are computed once as well.
+    quote_cases = materialize(
+        pairs.join(catalog, "sku_key", "left").select(
+            "order_id",
+            "quote_id",
+            "quote_item_id",
+            "order_item_id",
+            F.when(F.col("product_id").isNull(), F.lit(NO_PRODUCT))
+            .when(F.col("order_item_id").isNotNull(), F.lit(REPAIRED))
+            .otherwise(F.lit(QUOTE_ONLY))
+            .alias("status"),
+            "product_id",
+            F.col("type_id").alias("product_type"),
+            F.col("name").alias("product_name"),
+        ),
+        "quote-cases",
     )
 
-    paired = pairs.where(F.col("order_item_id").isNotNull()).select(
+    paired = quote_cases.where(F.col("order_item_id").isNotNull()).select(
         F.col("order_item_id").alias("item_id"), F.lit(True).alias("paired")
     )
-    links = keys.select(F.col("item_id").alias("quote_item_id"), F.lit(True).alias("has_quote_line"))
     order_cases = (
-        order_orphans.select("item_id", "order_id", "quote_item_id")
-        .join(paired, "item_id", "left")
+        linked.join(paired, "item_id", "left")
         .where(F.col("paired").isNull())
-        .join(links, "quote_item_id", "left")
         .join(reached.select("order_id", "quote_id"), "order_id", "left")
         .select(
             "order_id",
             "quote_id",
             F.lit(None).cast("bigint").alias("quote_item_id"),
             F.col("item_id").alias("order_item_id"),
-            F.when(F.col("has_quote_line").isNull(), F.lit(NO_QUOTE)).otherwise(F.lit(ORDER_ONLY)).alias("status"),
+            F.when(F.col("linked_quote_id").isNull(), F.lit(NO_QUOTE)).otherwise(F.lit(ORDER_ONLY)).alias("status"),
             F.lit(None).cast("bigint").alias("product_id"),
             F.lit(None).cast("string").alias("product_type"),
             F.lit(None).cast("string").alias("product_name"),

@@ -65,14 +65,15 @@ def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each order with orphans, the quote it came from and the orphan that leads there."""
     t = ShopTables(spark, tables_dir)
     orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
-    return ln.order_quotes(orphans, ln.quote_line_keys(t[QUOTES], orphans)).select("order_id", "quote_id", "via_item_id")
+    linked = ln.link_quote_lines(orphans, ln.quote_line_keys(t[QUOTES], orphans))
+    return ln.order_quotes(linked).select("order_id", "quote_id", "via_item_id")
 
 
 def pair_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each orphan cart line of a reached quote with the order orphan made from it."""
     t = ShopTables(spark, tables_dir)
     order_orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
-    reached = ln.order_quotes(order_orphans, ln.quote_line_keys(t[QUOTES], order_orphans))
+    reached = ln.order_quotes(ln.link_quote_lines(order_orphans, ln.quote_line_keys(t[QUOTES], order_orphans)))
     pairs = ln.pair_orphans(ln.orphan_lines(t[QUOTES], ln.QUOTE), order_orphans, reached)
     return pairs.select("quote_item_id", "quote_id", "order_id", "order_item_id")
 
@@ -255,7 +256,7 @@ def unreached_quote_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     order_orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
     keys = ln.quote_line_keys(t[QUOTES], order_orphans)
-    reached = ln.reached_quotes(ln.order_quotes(order_orphans, keys)).select("quote_id")
+    reached = ln.reached_quotes(ln.order_quotes(ln.link_quote_lines(order_orphans, keys))).select("quote_id")
     ordered = (
         ln.quote_line_keys(t[QUOTES], t[ORDERS]).select("quote_id").distinct().withColumn("ordered", F.lit(True))
     )
