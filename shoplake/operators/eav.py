@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.config import DEFAULT_STORE, PRODUCT_ENTITY_TYPE
@@ -55,10 +55,12 @@ def attribute_ids(
     return found
 
 
-def _scope(attribute_id: int, store_id: int) -> Column:
+def _scope(attribute_id: int, store_id: int) -> str:
     """Newest row of one attribute in one store, as struct(value_id, value); NULL if none."""
-    hit = (F.col("attribute_id") == F.lit(attribute_id)) & (F.col("store_id") == F.lit(store_id))
-    return F.max(F.when(hit, F.struct("value_id", "value")))
+    return (
+        f"max(CASE WHEN attribute_id = {int(attribute_id)} AND store_id = {int(store_id)} "
+        "THEN struct(value_id, value) END)"
+    )
 
 
 def resolve_scoped(
@@ -74,28 +76,32 @@ def resolve_scoped(
     default has a row) and ``N__S_own`` (store S itself has a row); plus
     ``N__default_found``. One row per entity having any row of the attributes
     in the default store or one of ``stores``.
+
+    Expressions are written as SQL text so each projection is one call to the
+    JVM, however many attributes and stores it covers.
     """
     ids = sorted(set(attributes.values()))
     scopes = sorted({default_store, *stores})
     rows = values.where(F.col("attribute_id").isin(ids) & F.col("store_id").isin(scopes))
     aggregates = []
     for name, attribute_id in attributes.items():
-        aggregates.append(_scope(attribute_id, default_store).alias(f"{name}__d"))
+        aggregates.append(F.expr(f"{_scope(attribute_id, default_store)} AS `{name}__d`"))
         for store in stores:
             if store != default_store:
-                aggregates.append(_scope(attribute_id, store).alias(f"{name}__s{store}"))
+                aggregates.append(F.expr(f"{_scope(attribute_id, store)} AS `{name}__s{store}`"))
     grouped = rows.groupBy("entity_id").agg(*aggregates)
-    out = [F.col("entity_id")]
+    out = ["entity_id"]
     for name in attributes:
-        default = F.col(f"{name}__d")
-        out.append(default.isNotNull().alias(f"{name}__default_found"))
+        default = f"`{name}__d`"
+        out.append(f"{default} IS NOT NULL AS `{name}__default_found`")
         for store in stores:
-            own = default if store == default_store else F.col(f"{name}__s{store}")
-            value = F.when(own.isNotNull(), own["value"]).otherwise(default["value"])
-            out.append(value.alias(f"{name}__{store}"))
-            out.append((own.isNotNull() | default.isNotNull()).alias(f"{name}__{store}_found"))
-            out.append(own.isNotNull().alias(f"{name}__{store}_own"))
-    return grouped.select(*out)
+            own = default if store == default_store else f"`{name}__s{store}`"
+            out += [
+                f"CASE WHEN {own} IS NOT NULL THEN {own}.value ELSE {default}.value END AS `{name}__{store}`",
+                f"({own} IS NOT NULL OR {default} IS NOT NULL) AS `{name}__{store}_found`",
+                f"{own} IS NOT NULL AS `{name}__{store}_own`",
+            ]
+    return grouped.selectExpr(*out)
 
 
 def resolve_store(
@@ -110,15 +116,15 @@ def resolve_store(
     ``N_own`` and ``N_default_found``.
     """
     wide = resolve_scoped(values, attributes, (store_id,), default_store)
-    out = [F.col("entity_id")]
+    out = ["entity_id"]
     for name in attributes:
         out += [
-            F.col(f"{name}__{store_id}").alias(name),
-            F.col(f"{name}__{store_id}_found").alias(f"{name}_found"),
-            F.col(f"{name}__{store_id}_own").alias(f"{name}_own"),
-            F.col(f"{name}__default_found").alias(f"{name}_default_found"),
+            f"`{name}__{store_id}` AS `{name}`",
+            f"`{name}__{store_id}_found` AS `{name}_found`",
+            f"`{name}__{store_id}_own` AS `{name}_own`",
+            f"`{name}__default_found` AS `{name}_default_found`",
         ]
-    return wide.select(*out)
+    return wide.selectExpr(*out)
 
 
 def scoped_values(values: DataFrame, store_id: int = 1, default_store: int = DEFAULT_STORE) -> DataFrame:

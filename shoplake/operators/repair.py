@@ -185,21 +185,31 @@ def repair_audit(
     return quote_rows.select(*columns).unionByName(order_rows.select(*columns))
 
 
-def _typed(value, data_type) -> Column:
-    return F.lit(value).cast(data_type)
+def _sql_string(value: str) -> str:
+    """A SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _child(parent: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """Project parent rows onto the full schema of ``table``: rule columns, the rest NULL."""
+def _child(parent: DataFrame, table: str, rules: dict[str, str]) -> DataFrame:
+    """Project parent rows onto the full schema of ``table``.
+
+    ``rules`` maps a column to a SQL expression over the parent row; other
+    columns are NULL. Every column is cast to the table's type, and the whole
+    projection is one ``selectExpr``.
+    """
     schema: StructType = schema_of(table)
-    return parent.select(
-        *[
-            (rules[f.name] if f.name in rules else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
+    return parent.selectExpr(
+        *[f"CAST({rules.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
     )
 
 
+def _value_rules(copied: tuple[str, ...], zero_if_null: tuple[str, ...], zero: tuple[str, ...]) -> dict[str, str]:
+    rules = {c: f"`{c}`" for c in copied}
+    rules.update({c: f"coalesce(`{c}`, 0)" for c in zero_if_null})
+    rules.update({c: "0" for c in zero})
+    return rules
+
+
 def quote_children(
     audit: DataFrame, quote_lines: DataFrame, options: RepairOptions = RepairOptions()
 ) -> DataFrame:
@@ -212,20 +222,16 @@ def quote_children(
         "product_name",
     )
     parents = quote_lines.join(made, "item_id").distinct()
-    schema = schema_of("sales_flat_quote_item")
-    types = {f.name: f.dataType for f in schema.fields}
-    rules: dict[str, Column] = {c: F.col(c) for c in QUOTE_COPIED}
-    rules.update({c: F.coalesce(F.col(c), _typed(0, types[c])) for c in QUOTE_ZERO_IF_NULL})
-    rules.update({c: _typed(0, types[c]) for c in QUOTE_ZERO})
     empty_rules = LITERAL_EMPTY_RULES if options.literal else ""
+    rules = _value_rules(QUOTE_COPIED, QUOTE_ZERO_IF_NULL, QUOTE_ZERO)
     rules.update(
         {
-            "item_id": F.col("new_quote_item_id"),
-            "parent_item_id": F.col("item_id"),
-            "product_id": F.col("child_product_id"),
-            "name": F.col("product_name"),
-            "product_type": F.lit(CONFIGURABLE) if options.literal else F.col("child_product_type"),
-            "applied_rule_ids": F.coalesce(F.col("applied_rule_ids"), F.lit(empty_rules)),
+            "item_id": "new_quote_item_id",
+            "parent_item_id": "item_id",
+            "product_id": "child_product_id",
+            "name": "product_name",
+            "product_type": _sql_string(CONFIGURABLE) if options.literal else "child_product_type",
+            "applied_rule_ids": f"coalesce(applied_rule_ids, {_sql_string(empty_rules)})",
         }
     )
     return _child(parents, "sales_flat_quote_item", rules)
@@ -244,21 +250,17 @@ def order_children(
         "product_name",
     )
     parents = order_lines.join(made, "item_id").distinct()
-    schema = schema_of("sales_flat_order_item")
-    types = {f.name: f.dataType for f in schema.fields}
-    rules: dict[str, Column] = {c: F.col(c) for c in ORDER_COPIED}
-    rules.update({c: F.coalesce(F.col(c), _typed(0, types[c])) for c in ORDER_ZERO_IF_NULL})
-    rules.update({c: _typed(0, types[c]) for c in ORDER_ZERO})
     empty_rules = LITERAL_EMPTY_RULES if options.literal else ""
+    rules = _value_rules(ORDER_COPIED, ORDER_ZERO_IF_NULL, ORDER_ZERO)
     rules.update(
         {
-            "item_id": F.col("new_order_item_id"),
-            "parent_item_id": F.col("item_id"),
-            "quote_item_id": F.col("new_quote_item_id"),
-            "product_id": F.col("child_product_id"),
-            "name": F.col("product_name"),
-            "product_type": F.col("child_product_type"),
-            "applied_rule_ids": F.coalesce(F.col("applied_rule_ids"), F.lit(empty_rules)),
+            "item_id": "new_order_item_id",
+            "parent_item_id": "item_id",
+            "quote_item_id": "new_quote_item_id",
+            "product_id": "child_product_id",
+            "name": "product_name",
+            "product_type": "child_product_type",
+            "applied_rule_ids": f"coalesce(applied_rule_ids, {_sql_string(empty_rules)})",
         }
     )
     return _child(parents, "sales_flat_order_item", rules)
