@@ -127,7 +127,7 @@ def repair_audit(
     # The linked order orphans feed the quote lookup, the pairing and the
     # order-only cases; computing them once keeps the order-line table to one
     # scan and one aggregation.
-    linked = materialize(link_quote_lines(order_orphans, quote_line_keys(quote_lines, order_orphans)), "order-orphans")
+    linked = materialize(link_quote_lines(order_orphans, quote_line_keys(quote_lines, order_orphans)))
     reached = order_quotes(linked)
     pairs = pair_orphans(quote_orphans, linked, reached)
     catalog = product_by_sku(products, varchar_values, options.name_attribute, options.folded)
@@ -147,8 +147,7 @@ def repair_audit(
             "product_id",
             F.col("type_id").alias("product_type"),
             F.col("name").alias("product_name"),
-        ),
-        "quote-cases",
+        )
     )
 
     paired = quote_cases.where(F.col("order_item_id").isNotNull()).select(

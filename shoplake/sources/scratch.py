@@ -1,29 +1,24 @@
-"""Compute an intermediate result once and read it back, cutting its lineage.
+"""Compute an intermediate result once, cutting its lineage.
 
 Jobs that use one intermediate several times (the repair's orphan and case
-tables feed several branches of the same plan) write it once as Parquet under
-the session's checkpoint folder (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``), a shared folder on a cluster, and read it
-back. The later branches then scan a small table instead of recomputing the
-aggregates over the line tables, and a lost executor costs no recomputation
-of that lineage. Without a checkpoint folder the rows are persisted on the
-executors instead (memory, then disk).
+tables feed several branches of the same plan) compute it once with a
+reliable checkpoint: the rows are written under the session's checkpoint
+folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), a
+shared folder on a cluster, and read back from there. The later branches then
+scan a small table instead of recomputing the aggregates over the line tables,
+and a lost executor costs no recomputation of that lineage. Without a
+checkpoint folder the rows are persisted on the executors instead (memory,
+then disk); lost blocks are then recomputed from the lineage.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once: written under the checkpoint folder and read back, or persisted."""
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once: checkpointed into the checkpoint folder, or persisted without one."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
