@@ -27,6 +27,7 @@ from shoplake.operators.catalog import (
     stock_rows,
 )
 from shoplake.operators.eav import resolve_scoped, resolve_store
+from shoplake.operators.joins import left_join_keeping_matches
 from shoplake.sources.tables import ShopTables
 
 # Output column names of the feed, in order, and the labels a written feed carries.
@@ -90,13 +91,20 @@ def newest_first(df: DataFrame, *leading: str) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def _attach_prices_stock_images(df: DataFrame, t: ShopTables, cfg: FeedConfig) -> DataFrame:
+def _attach_prices_stock_images(df: DataFrame, t: ShopTables, cfg: FeedConfig, ids: DataFrame) -> DataFrame:
+    """Attach every price and stock row (they multiply feed rows) and the one primary image.
+
+    ``ids`` holds the feed's distinct product ids; the multiplying joins are
+    written as splittable inner joins (``left_join_keeping_matches``).
+    """
     prices = indexed_prices(t["catalog_product_index_price"], cfg.customer_group_id, cfg.website_id)
     stock = stock_rows(t["cataloginventory_stock_item"])
     images = primary_images(gallery_candidates(t["catalog_product_entity_media_gallery"], cfg)).select(
         "entity_id", F.col("image_link").alias("full_image_link")
     )
-    return df.join(prices, "entity_id", "left").join(stock, "entity_id", "left").join(images, "entity_id", "left")
+    with_prices = left_join_keeping_matches(df, prices, ids, ["entity_id"])
+    with_stock = left_join_keeping_matches(with_prices, stock, ids, ["entity_id"])
+    return with_stock.join(images, "entity_id", "left")
 
 
 def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = True) -> DataFrame:
@@ -119,9 +127,10 @@ def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = Tru
         products.join(names.select("entity_id", *texts), "entity_id", "left")
         .join(descriptions.select("entity_id", "product_description"), "entity_id", "left")
         .join(weights.select("entity_id", "shipping_weight"), "entity_id", "left")
-        .join(urls, "entity_id", "left")
     )
-    feed = _attach_prices_stock_images(feed, t, cfg)
+    ids = products.select("entity_id")
+    feed = left_join_keeping_matches(feed, urls, ids, ["entity_id"])
+    feed = _attach_prices_stock_images(feed, t, cfg, ids)
     if sort:
         feed = newest_first(feed)
     return _format(feed, cfg.with_url_key)
@@ -183,8 +192,8 @@ def product_feed_by_store(
         "store_id",
         prefix_url(cfg.page_url_prefix, "request_path").alias("full_url"),
     )
-    feed = expanded.join(urls, ["entity_id", "store_id"], "left")
-    feed = _attach_prices_stock_images(feed, t, cfg)
+    feed = left_join_keeping_matches(expanded, urls, expanded.select("entity_id", "store_id"), ["entity_id", "store_id"])
+    feed = _attach_prices_stock_images(feed, t, cfg, products.select("entity_id"))
     if sort:
         feed = newest_first(feed, "store_id")
     return _format(feed, with_url_key=False, with_store=True)
@@ -229,9 +238,10 @@ def product_feed_literal(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bo
         feed_base.join(names, "sku", "left")
         .join(descriptions, "sku", "left")
         .join(weights, "entity_id", "left")
-        .join(urls, "entity_id", "left")
     )
-    feed = _attach_prices_stock_images(feed, t, cfg)
+    ids = feed_base.select("entity_id")
+    feed = left_join_keeping_matches(feed, urls, ids, ["entity_id"])
+    feed = _attach_prices_stock_images(feed, t, cfg, ids)
     if sort:
         feed = newest_first(feed)
     return _format(feed, with_url_key=False)
