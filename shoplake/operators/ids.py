@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_WIDTH = 1 << 16
@@ -39,31 +39,32 @@ def assign_ids(
     get NULL. ``key`` must be unique among flagged rows.
     """
     names = list(sequences)
+    seq = range(len(names))
     flags = [F.coalesce(sequences[n][0], F.lit(False)).cast("bigint").alias(f"_f{i}") for i, n in enumerate(names)]
-    keyed = df.select("*", F.floor(F.col(key) / F.lit(width)).cast("bigint").alias("_block"), *flags)
+    keyed = df.select("*", F.expr(f"CAST(floor(`{key}` / {int(width)}) AS BIGINT) AS _block"), *flags)
     blocks = (
         keyed.groupBy("_block")
-        .agg(*[F.sum(f"_f{i}").alias(f"_n{i}") for i in range(len(names))])
-        .withColumn("_super", F.floor(F.col("_block") / F.lit(width)).cast("bigint"))
+        .agg(*[F.expr(f"sum(_f{i}) AS _n{i}") for i in seq])
+        .selectExpr("*", f"CAST(floor(_block / {int(width)}) AS BIGINT) AS _super")
     )
-    earlier_supers = Window.orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
-    supers = blocks.groupBy("_super").agg(*[F.sum(f"_n{i}").alias(f"_s{i}") for i in range(len(names))])
-    supers = supers.select(
-        "_super",
-        *[F.coalesce(F.sum(f"_s{i}").over(earlier_supers), F.lit(0)).alias(f"_so{i}") for i in range(len(names))],
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    supers = (
+        blocks.groupBy("_super")
+        .agg(*[F.expr(f"sum(_n{i}) AS _s{i}") for i in seq])
+        .selectExpr("_super", *[f"coalesce(sum(_s{i}) OVER (ORDER BY _super {earlier}), 0) AS _so{i}" for i in seq])
     )
-    earlier_blocks = Window.partitionBy("_super").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "_block",
-        "_super",
-        *[F.coalesce(F.sum(f"_n{i}").over(earlier_blocks), F.lit(0)).alias(f"_bo{i}") for i in range(len(names))],
-    ).join(supers, "_super")
-    offsets = offsets.select(
-        "_block", *[(F.col(f"_so{i}") + F.col(f"_bo{i}")).alias(f"_o{i}") for i in range(len(names))]
+    offsets = (
+        blocks.selectExpr(
+            "_block",
+            "_super",
+            *[f"coalesce(sum(_n{i}) OVER (PARTITION BY _super ORDER BY _block {earlier}), 0) AS _bo{i}" for i in seq],
+        )
+        .join(supers, "_super")
+        .selectExpr("_block", *[f"_so{i} + _bo{i} AS _o{i}" for i in seq])
     )
-    running = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positioned = keyed.select(
-        "*", *[F.sum(f"_f{i}").over(running).alias(f"_p{i}") for i in range(len(names))]
+    running = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    positioned = keyed.selectExpr(
+        "*", *[f"sum(_f{i}) OVER (PARTITION BY _block ORDER BY `{key}` {running}) AS _p{i}" for i in seq]
     ).join(offsets, "_block")
     ids = [
         F.when(F.col(f"_f{i}") == 1, (sequences[n][1] + F.col(f"_o{i}") + F.col(f"_p{i}")).cast("bigint")).alias(n)

@@ -35,20 +35,20 @@ def single_line_groups(lines: DataFrame, document: str, folded: bool = False) ->
     """
     key = sku_key("sku", folded)
     aggregates = [
-        F.min("item_id").alias("item_id"),
-        F.max("item_id").alias("last_item_id"),
-        F.bool_and(F.coalesce(F.col("product_type") == F.lit(CONFIGURABLE), F.lit(False))).alias("configurable"),
-        F.max("created_at").alias("created_at"),
-        F.max("product_type").alias("product_type"),
+        "min(item_id) AS item_id",
+        "max(item_id) AS last_item_id",
+        f"bool_and(coalesce(product_type = '{CONFIGURABLE}', false)) AS configurable",
+        "max(created_at) AS created_at",
+        "max(product_type) AS product_type",
     ]
     if "quote_item_id" in lines.columns:
-        aggregates.append(F.max("quote_item_id").alias("quote_item_id"))
+        aggregates.append("max(quote_item_id) AS quote_item_id")
     if folded:
-        aggregates.append(F.max("sku").alias("sku"))
+        aggregates.append("max(sku) AS sku")
     groups = (
         lines.where(F.col("sku").isNotNull())
         .groupBy(F.col(document), key.alias("sku_key"))
-        .agg(*aggregates)
+        .agg(*[F.expr(a) for a in aggregates])
         .where(F.col("item_id") == F.col("last_item_id"))
         .drop("last_item_id")
     )
