@@ -158,9 +158,9 @@ def duplicate_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded SKUs shared by at least two different exact spellings."""
     products = ShopTables(spark, tables_dir)["catalog_product_entity"]
+    spellings = products.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("products"))
     return (
-        products.where(F.col("sku").isNotNull())
-        .groupBy(fold_sku("sku").alias("sku_folded"))
-        .agg(F.count_distinct("sku").alias("spellings"), F.count(F.lit(1)).alias("products"))
+        spellings.groupBy(fold_sku("sku").alias("sku_folded"))
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("products").alias("products"))
         .where(F.col("spellings") > 1)
     )
