@@ -15,6 +15,11 @@ Steps, each a DataFrame operation over whole tables:
 
 The child rows are built from the audit and the parent rows; columns the
 child does not set are NULL.
+
+Two small intermediates, the order orphans with their cart-line link and the
+cart-side cases, feed several branches of the plan; they are computed once
+(``shoplake.sources.scratch.materialize``), so each line table is scanned and
+aggregated once per run. Building the audit therefore runs two Spark jobs.
 """
 
 from __future__ import annotations
@@ -118,7 +123,8 @@ def repair_audit(
     Columns: ``AUDIT_COLUMNS`` plus ``product_id``, ``product_type`` and
     ``product_name`` of the SKU's product (NULL without one). ``orders``, a
     DataFrame with an ``order_id`` column, restricts the repair to those
-    orders; by default every order is repaired.
+    orders; by default every order is repaired. Runs two jobs that
+    checkpoint the intermediates; the returned DataFrame is lazy.
     """
     quote_orphans = orphan_lines(quote_lines, QUOTE, options.folded)
     order_orphans = orphan_lines(order_lines, ORDER, options.folded)
