@@ -81,14 +81,20 @@ def store_override_counts(spark: SparkSession, tables_dir: str, default_store: i
     t = ShopTables(spark, tables_dir)
     counts = []
     for backend, name in VALUE_TABLES.items():
-        counts.append(
+        # Count per entity first, then per (attribute, store): the number of
+        # entity groups is the distinct entity count, without expanding rows.
+        per_entity = (
             t[name]
             .where(F.col("store_id") != F.lit(default_store))
-            .groupBy("attribute_id", "store_id")
+            .groupBy("attribute_id", "store_id", "entity_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
+        )
+        counts.append(
+            per_entity.groupBy("attribute_id", "store_id")
             .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-                F.count_distinct("entity_id").alias("entities"),
+                F.sum("rows").alias("rows"),
+                F.sum("null_values").alias("null_values"),
+                F.count(F.lit(1)).alias("entities"),
             )
             .withColumn("value_table", F.lit(backend))
         )

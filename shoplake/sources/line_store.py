@@ -56,11 +56,12 @@ def line_tables(spark: SparkSession, tables_dir: str, repairs_root: str | None =
     if not repairs_root:
         return t
     runs = committed_runs(spark, repairs_root)
+    if not runs:
+        return t
     for table in (QUOTES, ORDERS):
-        df = t[table]
-        for run in runs:
-            df = df.unionByName(spark.read.schema(schema_of(table)).parquet(f"{run}/{table}"))
-        t = t.with_table(table, df)
+        # One scan over every committed run's folder, however many runs there are.
+        added = spark.read.schema(schema_of(table)).parquet(*[f"{run}/{table}" for run in runs])
+        t = t.with_table(table, t[table].unionByName(added))
     return t
 
 
