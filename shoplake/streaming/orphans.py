@@ -74,28 +74,86 @@ def start_orphan_tracking(
     return writer.start()
 
 
-def current_orphans(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Orphan order lines as of the last processed batch."""
-    changes = f"{output_dir.rstrip('/')}/changes"
-    schema = (
-        "order_id BIGINT, sku STRING, item_id BIGINT, last_item_id BIGINT, configurable BOOLEAN, "
-        "quote_item_id BIGINT, batch_id BIGINT, attempt STRING"
-    )
+_CHANGE_SCHEMA = (
+    "order_id BIGINT, sku STRING, item_id BIGINT, last_item_id BIGINT, configurable BOOLEAN, "
+    "quote_item_id BIGINT, batch_id BIGINT, attempt STRING"
+)
+_STATE_COLUMNS = ("item_id", "last_item_id", "configurable", "quote_item_id", "batch_id")
+_SNAPSHOT_SCHEMA = (
+    "order_id BIGINT, sku STRING, item_id BIGINT, last_item_id BIGINT, configurable BOOLEAN, "
+    "quote_item_id BIGINT, batch_id BIGINT"
+)
+
+
+def _latest_snapshot(spark: SparkSession, output_dir: str) -> tuple[int, str] | None:
+    """(last batch id, folder) of the newest committed snapshot, if any."""
+    try:
+        markers = spark.read.schema("upto BIGINT, path STRING").json(f"{output_dir.rstrip('/')}/snapshots/_commits/*")
+        row = markers.orderBy(F.col("upto").desc(), F.col("path")).first()
+    except AnalysisException:
+        return None
+    return (int(row.upto), row.path) if row is not None else None
+
+
+def _group_states_now(spark: SparkSession, output_dir: str) -> DataFrame | None:
+    """Latest state of every (order, SKU) group: newest snapshot plus the changes after it."""
+    base = output_dir.rstrip("/")
+    snapshot = _latest_snapshot(spark, base)
     try:
-        rows = spark.read.schema(schema).parquet(changes)
+        changes = spark.read.schema(_CHANGE_SCHEMA).parquet(f"{base}/changes")
     except AnalysisException:
+        changes = None
+    parts = []
+    if changes is not None:
+        if snapshot is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(snapshot[0]))
+        # A replayed batch writes a second attempt with the same rows; read one attempt per batch.
+        chosen = changes.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        parts.append(changes.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt"))
+    if snapshot is not None:
+        parts.append(spark.read.schema(_SNAPSHOT_SCHEMA).parquet(snapshot[1]))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("order_id", "sku").agg(F.max_by(F.struct(*_STATE_COLUMNS), "batch_id").alias("s"))
+    return latest.select("order_id", "sku", *[F.col(f"s.{c}").alias(c) for c in _STATE_COLUMNS])
+
+
+def current_orphans(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Orphan order lines as of the last processed batch."""
+    states = _group_states_now(spark, output_dir)
+    if states is None:
         return spark.createDataFrame([], "item_id BIGINT, order_id BIGINT, quote_item_id BIGINT, sku STRING")
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    latest = (
-        rows.join(chosen, ["batch_id", "attempt"], "left_semi")
-        .groupBy("order_id", "sku")
-        .agg(F.max_by(F.struct("item_id", "last_item_id", "configurable", "quote_item_id"), "batch_id").alias("s"))
-    )
-    return latest.where((F.col("s.item_id") == F.col("s.last_item_id")) & F.col("s.configurable")).select(
-        F.col("s.item_id").alias("item_id"), "order_id", F.col("s.quote_item_id").alias("quote_item_id"), "sku"
+    return states.where((F.col("item_id") == F.col("last_item_id")) & F.col("configurable")).select(
+        "item_id", "order_id", "quote_item_id", "sku"
     )
 
 
+def compact_changes(spark: SparkSession, output_dir: str) -> int | None:
+    """Write the latest state of every group as a snapshot; return the last batch it covers.
+
+    Readers then combine the newest committed snapshot with only the changes of
+    later batches, so reading stays proportional to the number of groups
+    rather than to the stream's whole history. The snapshot is written under
+    ``<output>/snapshots/`` and becomes visible through a marker written
+    last; nothing is deleted. Run it while the stream is running or stopped:
+    batches committed after the snapshot's last batch are read as changes.
+    """
+    states = _group_states_now(spark, output_dir)
+    if states is None:
+        return None
+    base = output_dir.rstrip("/")
+    path = f"{base}/snapshots/data/{uuid.uuid4().hex}"
+    states.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(path)
+    upto = stored.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    marker = spark.createDataFrame([(int(upto), path)], "upto BIGINT, path STRING")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{base}/snapshots/_commits/{uuid.uuid4().hex}")
+    return int(upto)
+
+
 def run_orphan_tracking(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str
 ) -> DataFrame:
