@@ -122,9 +122,8 @@ def repair_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame
 def repair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of audit rows and distinct orders per repair case."""
     audit = _audit(ShopTables(spark, tables_dir), RepairOptions())
-    return audit.groupBy("status").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")
-    )
+    per_order = audit.groupBy("status", "order_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_order.groupBy("status").agg(F.sum("rows").alias("rows"), F.count("order_id").alias("orders"))
 
 
 def order_tax_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,9 +153,10 @@ def order_tax_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily number of orphan order lines and of the orders they are on."""
     orphans = ln.orphan_lines(ShopTables(spark, tables_dir)[ORDERS], ln.ORDER)
-    return orphans.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("orphan_lines"), F.count_distinct("order_id").alias("orders")
+    per_order = orphans.groupBy(F.to_date("created_at").alias("day"), "order_id").agg(
+        F.count(F.lit(1)).alias("orphan_lines")
     )
+    return per_order.groupBy("day").agg(F.sum("orphan_lines").alias("orphan_lines"), F.count("order_id").alias("orders"))
 
 
 def _both_sides(t: ShopTables):
