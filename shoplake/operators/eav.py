@@ -41,15 +41,24 @@ def attribute_ids(
 ) -> dict[str, tuple[int, str]]:
     """Map each found code to ``(attribute_id, backend_type)``.
 
-    The dictionary is bounded by the number of requested codes, so it is
-    fetched to the driver and the ids become literal filters that reach the
-    Parquet scans of the value tables. A code defined twice for the entity
-    type is ambiguous and raises.
+    One row per requested code comes back (grouped on the JVM), so the
+    result is bounded by the number of codes. It is fetched to the driver and
+    the ids become literal filters that reach the Parquet scans of the value
+    tables. A code defined twice for the entity type is ambiguous and raises.
     """
-    rows = attribute_lookup(eav_attribute, codes, entity_type_id).limit(2 * len(codes) + 1).collect()
+    rows = (
+        attribute_lookup(eav_attribute, codes, entity_type_id)
+        .groupBy("attribute_code")
+        .agg(
+            F.count(F.lit(1)).alias("definitions"),
+            F.min("attribute_id").alias("attribute_id"),
+            F.min("backend_type").alias("backend_type"),
+        )
+        .collect()
+    )
     found: dict[str, tuple[int, str]] = {}
     for row in rows:
-        if row.attribute_code in found:
+        if row.definitions > 1:
             raise ValueError(f"attribute code {row.attribute_code!r} is defined more than once")
         found[row.attribute_code] = (int(row.attribute_id), row.backend_type)
     return found

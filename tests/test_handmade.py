@@ -2,9 +2,12 @@
 
 from decimal import Decimal
 
-from rows import EAV, TS, tables, value
+import pytest
+
+from rows import EAV, TS, frame, tables, value
 
 from shoplake.operators import feed, sheet
+from shoplake.operators.eav import attribute_ids
 from shoplake.operators.repair import (
     RepairOptions,
     order_children,
@@ -263,3 +266,11 @@ def test_repair_order_by_customer_facing_number(spark):
     by_frame = repair_order(*args, spark.createDataFrame([("124",)], "n STRING"))
     assert [(r.order_id, r.status) for r in by_frame.collect()] == [(7, "repaired")]
     assert select_orders(headers, ["123"]).count() == 0
+
+
+def test_attribute_codes_resolve_per_entity_type_and_reject_duplicates(spark):
+    found = attribute_ids(frame(spark, "eav_attribute", EAV), ["name", "price", "missing"])
+    assert found == {"name": (71, "varchar"), "price": (75, "decimal")}
+    twice = EAV + [{"attribute_id": 99, "entity_type_id": 4, "attribute_code": "name", "backend_type": "varchar"}]
+    with pytest.raises(ValueError):
+        attribute_ids(frame(spark, "eav_attribute", twice), ["name"])
