@@ -210,22 +210,25 @@ def feed_exclusions(spark: SparkSession, tables_dir: str, cfg: FeedConfig = Feed
 def feed_completeness(spark: SparkSession, tables_dir: str, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     """One-row summary of the feed: rows, products and empty columns."""
     feed = feed_ops.product_feed(ShopTables(spark, tables_dir), cfg, sort=False)
-
-    def nulls(column: str):
-        return F.coalesce(F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)), F.lit(0)).cast("bigint")
-
-    return feed.agg(
+    checks = {
+        "null_name": F.col("product_name").isNull(),
+        "null_description": F.col("product_description").isNull(),
+        "null_url": F.col("full_url").isNull(),
+        "null_price": F.col("final_price").isNull(),
+        "null_image": F.col("full_image_link").isNull(),
+        "null_weight": F.col("shipping_weight").isNull(),
+        "out_of_stock": F.col("availability") == F.lit("False"),
+    }
+    # Sum per product first, then over products: the number of product groups
+    # is the distinct product count, without expanding the feed rows.
+    per_product = feed.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("feed_rows"),
-        F.count_distinct("entity_id").alias("products"),
-        nulls("product_name").alias("null_name"),
-        nulls("product_description").alias("null_description"),
-        nulls("full_url").alias("null_url"),
-        nulls("final_price").alias("null_price"),
-        nulls("full_image_link").alias("null_image"),
-        nulls("shipping_weight").alias("null_weight"),
-        F.coalesce(F.sum(F.when(F.col("availability") == "False", 1).otherwise(0)), F.lit(0))
-        .cast("bigint")
-        .alias("out_of_stock"),
+        *[F.count(F.when(test, 1)).alias(name) for name, test in checks.items()],
+    )
+    return per_product.agg(
+        F.coalesce(F.sum("feed_rows"), F.lit(0)).cast("bigint").alias("feed_rows"),
+        F.count(F.lit(1)).alias("products"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in checks],
     )
 
 
