@@ -29,3 +29,17 @@ def test_nested_columns_need_parquet(spark, scratch):
         main(["duplicate_skus", "--tables", tables, "--out", os.path.join(scratch, "csv")])
     main(["duplicate_skus", "--tables", tables, "--out", os.path.join(scratch, "pq"), "--format", "parquet"])
     assert spark.read.parquet(os.path.join(scratch, "pq")).columns == ["sku", "products", "entity_ids"]
+
+
+def test_publish_repair_from_the_command_line(spark, scratch, capsys):
+    from test_line_store import _shop
+
+    from shoplake.sources.line_store import committed_runs
+
+    tables = _shop(spark, os.path.join(scratch, "tables"))
+    root = os.path.join(scratch, "repairs")
+    main(["publish_repair", "--tables", tables, "--out", root])
+    assert "2 cart and 2 order child lines" in capsys.readouterr().out
+    main(["publish_repair", "--tables", tables, "--out", root])
+    assert "0 cart and 0 order child lines" in capsys.readouterr().out
+    assert len(committed_runs(spark, root)) == 2
