@@ -192,7 +192,10 @@ def product_feed_by_store(
         "store_id",
         prefix_url(cfg.page_url_prefix, "request_path").alias("full_url"),
     )
-    feed = left_join_keeping_matches(expanded, urls, expanded.select("entity_id", "store_id"), ["entity_id", "store_id"])
+    keys = products.select("entity_id").withColumn(
+        "store_id", F.explode(F.array(*[F.lit(s).cast("int") for s in stores]))
+    )
+    feed = left_join_keeping_matches(expanded, urls, keys, ["entity_id", "store_id"])
     feed = _attach_prices_stock_images(feed, t, cfg, products.select("entity_id"))
     if sort:
         feed = newest_first(feed, "store_id")
