@@ -19,6 +19,7 @@ from shoplake.operators.repair import (
     quote_children as build_quote_children,
     repair_audit,
 )
+from shoplake.sources.scratch import materialize
 from shoplake.sources.tables import ShopTables
 
 QUOTES = "sales_flat_quote_item"
@@ -61,10 +62,15 @@ def orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphans.groupBy("quote_id").agg(F.count(F.lit(1)).alias("orphans"))
 
 
+def _order_orphans_once(t: ShopTables) -> DataFrame:
+    """Order orphans computed once: several branches of a report read them."""
+    return materialize(ln.orphan_lines(t[ORDERS], ln.ORDER))
+
+
 def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each order with orphans, the quote it came from and the orphan that leads there."""
     t = ShopTables(spark, tables_dir)
-    orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
+    orphans = _order_orphans_once(t)
     linked = ln.link_quote_lines(orphans, ln.quote_line_keys(t[QUOTES], orphans))
     return ln.order_quotes(linked).select("order_id", "quote_id", "via_item_id")
 
@@ -72,7 +78,7 @@ def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each orphan cart line of a reached quote with the order orphan made from it."""
     t = ShopTables(spark, tables_dir)
-    order_orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
+    order_orphans = _order_orphans_once(t)
     reached = ln.order_quotes(ln.link_quote_lines(order_orphans, ln.quote_line_keys(t[QUOTES], order_orphans)))
     pairs = ln.pair_orphans(ln.orphan_lines(t[QUOTES], ln.QUOTE), order_orphans, reached)
     return pairs.select("quote_item_id", "quote_id", "order_id", "order_item_id")
@@ -254,7 +260,7 @@ def quote_link_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreached_quote_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan cart lines whose quote no order with orphans reaches, and whether the quote was ordered."""
     t = ShopTables(spark, tables_dir)
-    order_orphans = ln.orphan_lines(t[ORDERS], ln.ORDER)
+    order_orphans = _order_orphans_once(t)
     keys = ln.quote_line_keys(t[QUOTES], order_orphans)
     reached = ln.reached_quotes(ln.order_quotes(ln.link_quote_lines(order_orphans, keys))).select("quote_id")
     ordered = (
