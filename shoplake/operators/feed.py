@@ -91,11 +91,16 @@ def newest_first(df: DataFrame, *leading: str) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def _all_product_ids(t: ShopTables) -> DataFrame:
+    """Every product id: the keys a multiplying feed join pads for (one column of the product table)."""
+    return t["catalog_product_entity"].select("entity_id")
+
+
 def _attach_prices_stock_images(df: DataFrame, t: ShopTables, cfg: FeedConfig, ids: DataFrame) -> DataFrame:
     """Attach every price and stock row (they multiply feed rows) and the one primary image.
 
-    ``ids`` holds the feed's distinct product ids; the multiplying joins are
-    written as splittable inner joins (``left_join_keeping_matches``).
+    ``ids`` holds every product id, a superset of the feed's; the multiplying
+    joins are written as splittable inner joins (``left_join_keeping_matches``).
     """
     prices = indexed_prices(t["catalog_product_index_price"], cfg.customer_group_id, cfg.website_id)
     stock = stock_rows(t["cataloginventory_stock_item"])
@@ -128,7 +133,7 @@ def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = Tru
         .join(descriptions.select("entity_id", "product_description"), "entity_id", "left")
         .join(weights.select("entity_id", "shipping_weight"), "entity_id", "left")
     )
-    ids = products.select("entity_id")
+    ids = _all_product_ids(t)
     feed = left_join_keeping_matches(feed, urls, ids, ["entity_id"])
     feed = _attach_prices_stock_images(feed, t, cfg, ids)
     if sort:
@@ -192,11 +197,10 @@ def product_feed_by_store(
         "store_id",
         prefix_url(cfg.page_url_prefix, "request_path").alias("full_url"),
     )
-    keys = products.select("entity_id").withColumn(
-        "store_id", F.explode(F.array(*[F.lit(s).cast("int") for s in stores]))
-    )
+    ids = _all_product_ids(t)
+    keys = ids.withColumn("store_id", F.explode(F.array(*[F.lit(s).cast("int") for s in stores])))
     feed = left_join_keeping_matches(expanded, urls, keys, ["entity_id", "store_id"])
-    feed = _attach_prices_stock_images(feed, t, cfg, products.select("entity_id"))
+    feed = _attach_prices_stock_images(feed, t, cfg, ids)
     if sort:
         feed = newest_first(feed, "store_id")
     return _format(feed, with_url_key=False, with_store=True)
@@ -242,7 +246,7 @@ def product_feed_literal(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bo
         .join(descriptions, "sku", "left")
         .join(weights, "entity_id", "left")
     )
-    ids = feed_base.select("entity_id")
+    ids = _all_product_ids(t)
     feed = left_join_keeping_matches(feed, urls, ids, ["entity_id"])
     feed = _attach_prices_stock_images(feed, t, cfg, ids)
     if sort:

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 def with_missing_keys(right: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """``right`` plus one row, NULL outside ``on``, for every row of ``keys`` that ``right`` lacks.
 
-    ``keys`` holds distinct, non-NULL keys (for example the product ids), so
+    ``keys`` holds distinct, non-NULL keys (for example every product id), so
     ``left.join(with_missing_keys(right, keys, on), on)`` equals
     ``left.join(right, on, "left")`` for a ``left`` whose keys are in ``keys``.
+    ``keys`` may hold more keys than ``left`` uses: their padding rows meet
+    no left row, so a cheap superset (one column of a table) will do.
     """
     on = list(on)
     present = right.select(*on).distinct()
