@@ -153,6 +153,9 @@ def repair_audit(
             "product_id",
             F.col("type_id").alias("product_type"),
             F.col("name").alias("product_name"),
+            # Highest existing ids, taken once here so later branches read them from the checkpoint.
+            _max_id(quote_lines).alias("quote_start"),
+            _max_id(order_lines).alias("order_start"),
         )
     )
 
@@ -179,8 +182,8 @@ def repair_audit(
         quote_cases,
         "quote_item_id",
         {
-            "new_quote_item_id": (F.col("status").isin(REPAIRED, QUOTE_ONLY), _max_id(quote_lines)),
-            "new_order_item_id": (F.col("status") == F.lit(REPAIRED), _max_id(order_lines)),
+            "new_quote_item_id": (F.col("status").isin(REPAIRED, QUOTE_ONLY), F.col("quote_start")),
+            "new_order_item_id": (F.col("status") == F.lit(REPAIRED), F.col("order_start")),
         },
     )
     order_rows = order_cases.withColumn("new_quote_item_id", F.lit(None).cast("bigint")).withColumn(
