@@ -94,3 +94,25 @@ def test_single_partition_steps_only_see_bounded_aggregates(spark):
         for i in found:
             below = plan[i + 1]
             assert "HashAggregate(keys=[_super" in below or "HashAggregate(keys=[], functions=[partial_" in below, below
+
+
+def test_feed_keeps_every_combination_for_a_hot_product(spark):
+    products = [{"entity_id": i, "sku": f"S{i}", "created_at": TS} for i in (1, 2)]
+    ints = [value(i, 96, 0, 1) for i in (1, 2)] + [value(i, 102, 0, 4) for i in (1, 2)]
+    rewrites = [
+        {"url_rewrite_id": 100 + k, "store_id": 1, "is_system": 1, "product_id": 1, "request_path": f"p1-{k}.html"}
+        for k in range(50)
+    ]
+    t = tables(
+        spark,
+        catalog_product_entity=products,
+        eav_attribute=EAV,
+        catalog_product_entity_int=ints,
+        core_url_rewrite=rewrites,
+        cataloginventory_stock_item=[{"item_id": 20 + k, "product_id": 1, "is_in_stock": k} for k in (0, 1)],
+    )
+    rows = feed.product_feed(t).collect()
+    per_product = Counter(r.entity_id for r in rows)
+    assert per_product == Counter({1: 100, 2: 1})
+    lone = [r for r in rows if r.entity_id == 2][0]
+    assert lone.full_url is None and lone.availability == "False"
