@@ -125,7 +125,7 @@ def _packed(groups: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.
     """One row for each group, with the bytes of its part of every column."""
     order = np.argsort(groups, kind="stable")
     found, starts = np.unique(groups[order], return_index=True)
-    ends = [*starts[1:].tolist(), len(order)]
+    ends = np.append(starts[1:], len(order))[: len(starts)].tolist()
     out = {"group": pa.array(found, pa.int64())}
     for name, values in columns.items():
         values = values[order]
