@@ -21,6 +21,7 @@ A NULL text is an empty document, which has its end token alone.
 
 from __future__ import annotations
 
+import functools
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -41,7 +42,8 @@ GROUP_TOKENS = 16_384
 #: Tokens that a task holds before it packs them.
 BUFFER_TOKENS = 2_000_000
 BATCH_BYTES = 2 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 2_000
 
 
 class WordTokens:
@@ -54,22 +56,47 @@ class WordTokens:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}
+        self.words: dict[int, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _learn(self, codes: list[int], words: list[str]) -> None:
+        """Tokenize new words together: normalized and split as one text, then each distinct part by the model."""
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        joined = steps[0].normalize_str(" ".join(words)) if all(steps) else ""
+        ends = np.cumsum([len(w) + 1 for w in joined.split(" ")])
+        if len(ends) != len(words):
+            # A word holds white space beyond ASCII, or the tokenizer lacks a step.
+            for code, encoding in zip(codes, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+                self.words[code] = np.array(encoding.ids, dtype=np.uint32).tobytes()
+            return
+        tokenize, parts = self.tokenizer.model.tokenize, self.parts
+        found, starts = [], []
+        for part, (start, _) in steps[1].pre_tokenize_str(joined):
+            ids = parts.get(part)
+            if ids is None:
+                ids = parts[part] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(part)])
+            found.append(ids)
+            starts.append(start)
+        sizes = np.concatenate([[0], np.cumsum([len(ids) for ids in found])])
+        bounds = sizes[np.searchsorted(starts, np.concatenate([[0], ends]))].tolist()
+        tokens = b"".join(found)
+        self.words.update(zip(codes, [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], strict=True))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text, followed by END_TOKEN."""
         data, starts = text_buffers(texts)
         codes, firsts, ends = word_spans(data, starts, EXACT_WORDS)
         distinct, example, word = np.unique(codes, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        for cache in (self.words, self.parts):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
         listed = distinct.tolist()
-        new = [i for i, code in enumerate(listed) if code not in self.known]
+        new = [i for i, code in enumerate(listed) if code not in self.words]
         raw = data.tobytes()
-        words = [raw[a:b].decode() for a, b in zip(firsts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)]
-        for i, encoding in zip(new, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
-            self.known[listed[i]] = np.array(encoding.ids, dtype=np.uint32).tobytes()
-        tokens = [self.known[code] for code in listed]
+        spans = list(zip(firsts[example[new]].tolist(), ends[example[new]].tolist(), strict=True))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._learn([listed[i] for i in new[at : at + WORDS_AT_ONCE]], [raw[a:b].decode() for a, b in spans[at : at + WORDS_AT_ONCE]])
+        tokens = [self.words[code] for code in listed]
         sizes = np.array([len(t) // 4 for t in tokens], dtype=np.int64)
         table = np.frombuffer(b"".join(tokens), dtype=np.uint32)
         lengths = sizes[word]
@@ -80,6 +107,12 @@ class WordTokens:
             yield np.append(ids[a:b], np.uint32(END_TOKEN))
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The tokenizer of this process, which keeps its words from task to task."""
+    return WordTokens(definition)
+
+
 @dataclass(order=True)
 class Piece:
     """Tokens ``start`` to ``start + length`` of a document; pieces sort by length."""
@@ -181,7 +214,7 @@ COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_
 
 def _packed(definition: str, tiers: tuple[int, ...]) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokens(definition), Packer(tiers)
+        words, packer = word_tokens(definition), Packer(tiers)
         first = TaskContext.get().partitionId() << 32
         sequences, in_tier = 0, dict.fromkeys([1 << i for i in range(tiers[-1].bit_length())], 0)
 
