@@ -42,7 +42,9 @@ GROUP_TOKENS = 16_384
 #: Tokens that a task holds before it packs them.
 BUFFER_TOKENS = 2_000_000
 BATCH_BYTES = 2 << 20
-CACHED_WORDS = 500_000
+#: Words and parts of words whose tokens a process keeps, at about 40 and 200 bytes each.
+CACHED_WORDS = 800_000
+CACHED_PARTS = 100_000
 WORDS_AT_ONCE = 2_000
 
 
@@ -56,20 +58,28 @@ class WordTokens:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[int, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self._forget()
 
-    def _learn(self, codes: list[int], words: list[str]) -> None:
-        """Tokenize new words together: normalized and split as one text, then each distinct part by the model."""
+    def _forget(self) -> None:
+        """Known words by code, with the place of their tokens in one table."""
+        self.codes = np.empty(0, np.uint64)
+        self.starts = np.empty(0, np.int32)
+        self.sizes = np.empty(0, np.int32)
+        self.table = np.empty(0, np.uint32)
+
+    def _tokens(self, words: list[str]) -> tuple[np.ndarray, bytes]:
+        """Number of tokens of each word, and all tokens: words are normalized and split as one text, then each distinct part goes to the model."""
         steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         joined = steps[0].normalize_str(" ".join(words)) if all(steps) else ""
         ends = np.cumsum([len(w) + 1 for w in joined.split(" ")])
         if len(ends) != len(words):
             # A word holds white space beyond ASCII, or the tokenizer lacks a step.
-            for code, encoding in zip(codes, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
-                self.words[code] = np.array(encoding.ids, dtype=np.uint32).tobytes()
-            return
+            ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+            return np.array([len(x) for x in ids]), b"".join([np.array(x, dtype=np.uint32).tobytes() for x in ids])
         tokenize, parts = self.tokenizer.model.tokenize, self.parts
+        if len(parts) > CACHED_PARTS:
+            parts.clear()
         found, starts = [], []
         for part, (start, _) in steps[1].pre_tokenize_str(joined):
             ids = parts.get(part)
@@ -77,31 +87,34 @@ class WordTokens:
                 ids = parts[part] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(part)])
             found.append(ids)
             starts.append(start)
-        sizes = np.concatenate([[0], np.cumsum([len(ids) for ids in found])])
-        bounds = sizes[np.searchsorted(starts, np.concatenate([[0], ends]))].tolist()
-        tokens = b"".join(found)
-        self.words.update(zip(codes, [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], strict=True))
+        upto = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])]).astype(np.int64)
+        return np.diff(upto[np.searchsorted(starts, np.concatenate([[0], ends]))]), b"".join(found)
+
+    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
+        learnt = [self._tokens(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        sizes = np.concatenate([s for s, _ in learnt])
+        place = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, place, codes)
+        self.starts = np.insert(self.starts, place, len(self.table) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.table = np.concatenate([self.table, np.frombuffer(b"".join([t for _, t in learnt]), dtype=np.uint32)])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text, followed by END_TOKEN."""
         data, starts = text_buffers(texts)
         codes, firsts, ends = word_spans(data, starts, EXACT_WORDS)
         distinct, example, word = np.unique(codes, return_index=True, return_inverse=True)
-        for cache in (self.words, self.parts):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-        listed = distinct.tolist()
-        new = [i for i, code in enumerate(listed) if code not in self.words]
-        raw = data.tobytes()
-        spans = list(zip(firsts[example[new]].tolist(), ends[example[new]].tolist(), strict=True))
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self._learn([listed[i] for i in new[at : at + WORDS_AT_ONCE]], [raw[a:b].decode() for a, b in spans[at : at + WORDS_AT_ONCE]])
-        tokens = [self.words[code] for code in listed]
-        sizes = np.array([len(t) // 4 for t in tokens], dtype=np.int64)
-        table = np.frombuffer(b"".join(tokens), dtype=np.uint32)
-        lengths = sizes[word]
+        if len(self.codes) > CACHED_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(distinct, self.codes, assume_unique=True))
+        if len(new):
+            raw = data.tobytes()
+            spans = zip(firsts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
+        known = np.searchsorted(self.codes, distinct)[word]
+        lengths = self.sizes[known].astype(np.int64)
         upto = np.concatenate([[0], np.cumsum(lengths)])
-        ids = table[np.repeat((np.cumsum(sizes) - sizes)[word] - upto[:-1], lengths) + np.arange(upto[-1])]
+        ids = self.table[np.repeat(self.starts[known] - upto[:-1], lengths) + np.arange(upto[-1])]
         bounds = upto[np.searchsorted(firsts, starts)]
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             yield np.append(ids[a:b], np.uint32(END_TOKEN))
