@@ -40,7 +40,7 @@ from shoplake.llm.words import EXACT_WORDS, batches_by_size, full_windows, seque
 PASSAGE_WORDS = 13
 SEED_WORDS = 6
 #: Words in a batch of documents, on average.
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 500_000
 #: Suffixes in a subtree, on average.
 GROUP_SUFFIXES = 1_000_000
 COUNT_BYTES = 4 << 20
