@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # English month name, two-digit day, year, 12-hour clock with AM/PM:
 # 'March 05, 2020 12:07 AM'.
-DISPLAY_TIMESTAMP_PATTERN = "MMMM dd, yyyy hh:mm a"
+DISPLAY_DATE_PATTERN = "MMMM dd, yyyy"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,8 +30,17 @@ def price_text(c: Column | str) -> Column:
 
 
 def display_timestamp(c: Column | str) -> Column:
-    """Creation time as the feed shows it, such as 'March 05, 2020 12:07 AM'."""
-    return F.date_format(_col(c), DISPLAY_TIMESTAMP_PATTERN)
+    """Creation time as the feed shows it, such as 'March 05, 2020 12:07 AM'.
+
+    The time of day is put together from its fields: formatting the whole
+    timestamp would move times that the session's zone skips.
+    """
+    hour, minute = F.hour(_col(c)), F.minute(_col(c))
+    return F.concat(
+        F.date_format(F.to_date(_col(c)), DISPLAY_DATE_PATTERN),
+        F.format_string(" %02d:%02d ", (hour + 11) % 12 + 1, minute),
+        F.when(hour < 12, "AM").otherwise("PM"),
+    )
 
 
 def prefix_url(prefix: str, path: Column | str) -> Column:

@@ -236,7 +236,7 @@ def product_feed_literal(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bo
         .where(F.col("attribute_id") == F.lit(cfg.weight_attribute))
         .select("entity_id", F.col("value").alias("shipping_weight"))
         .join(enabled, "entity_id")
-        .where(F.col("sku").rlike("^[0-9]+$"))
+        .where(F.col("sku").rlike(r"\A[0-9]+\z"))
         .select(F.expr("try_cast(sku AS BIGINT)").alias("entity_id"), "shipping_weight")
         .where(F.col("entity_id").isNotNull())
     )

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from shoplake.config import CONFIGURABLE, NAME_ATTRIBUTE
 from shoplake.operators.ids import assign_ids
@@ -280,12 +280,15 @@ def select_orders(order_headers: DataFrame, increment_ids: Sequence[int | str] |
     ``order_headers`` has ``entity_id`` and the text ``increment_id``. A list
     argument may mix integers, compared numerically (``123`` finds
     ``'000000123'``), and strings, compared exactly (so prefixed numbers
-    work). A DataFrame argument is matched exactly on its first column, as a
-    semi-join, for selections too large for a list.
+    work). A DataFrame argument is matched on its first column in the same way,
+    as a semi-join, for selections too large for a list.
     """
     if isinstance(increment_ids, DataFrame):
-        wanted = increment_ids.select(F.col(increment_ids.columns[0]).cast("string").alias("increment_id"))
-        chosen = order_headers.join(wanted, "increment_id", "left_semi")
+        number = increment_ids.columns[0]
+        numeric = isinstance(increment_ids.schema[number].dataType, IntegralType)
+        wanted = increment_ids.select(F.col(number).cast("bigint" if numeric else "string").alias("_wanted"))
+        held = F.col("increment_id").try_cast("bigint") if numeric else F.col("increment_id")
+        chosen = order_headers.withColumn("_held", held).join(wanted, F.col("_held") == F.col("_wanted"), "left_semi")
     else:
         numbers = [v for v in increment_ids if isinstance(v, int)]
         texts = [v for v in increment_ids if isinstance(v, str)]

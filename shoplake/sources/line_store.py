@@ -45,7 +45,9 @@ def committed_runs(spark: SparkSession, repairs_root: str) -> list[str]:
     try:
         markers = spark.read.schema("run STRING, path STRING, created STRING").json(f"{repairs_root}/*/{COMMIT}")
         rows = markers.select("run", "path").orderBy("run").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r.path for r in rows]
 

@@ -45,7 +45,8 @@ def export_report(
 ) -> None:
     """Write a report to a new folder, with labelled columns.
 
-    CSV files carry a header. Row order is kept: a sorted DataFrame is written
+    CSV files carry a header and keep text as it is: outer spaces stay, and
+    quotes are doubled. Read them with ``multiLine``, ``escape='"'``. Row order is kept: a sorted DataFrame is written
     as range partitions in order, and part files sort by name.
     """
     out = labelled(df, labels or {})
@@ -53,7 +54,7 @@ def export_report(
     if partition_by:
         writer = writer.partitionBy(*[(labels or {}).get(c, c) for c in partition_by])
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:
         writer.format(fmt).save(path)
 

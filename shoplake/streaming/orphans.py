@@ -95,8 +95,12 @@ def _latest_snapshot(spark: SparkSession, output_dir: str) -> tuple[int, str] |
     return (int(row.upto), row.path) if row is not None else None
 
 
-def _group_states_now(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    """Latest state of every (order, SKU) group: newest snapshot plus the changes after it."""
+def _group_states_now(spark: SparkSession, output_dir: str, finished_only: bool = False) -> DataFrame | None:
+    """Latest state of every (order, SKU) group: newest snapshot plus the changes after it.
+
+    With ``finished_only``, the newest batch is left out: its files may still be
+    appearing, while every earlier batch was complete before it began.
+    """
     base = output_dir.rstrip("/")
     snapshot = _latest_snapshot(spark, base)
     try:
@@ -107,9 +111,12 @@ def _group_states_now(spark: SparkSession, output_dir: str) -> DataFrame | None:
     if changes is not None:
         if snapshot is not None:
             changes = changes.where(F.col("batch_id") > F.lit(snapshot[0]))
-        # A replayed batch writes a second attempt with the same rows; read one attempt per batch.
-        chosen = changes.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        parts.append(changes.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt"))
+        if finished_only:
+            newest = changes.agg(F.max("batch_id")).first()[0]
+            changes = changes.where(F.col("batch_id") < F.lit(newest))
+        # A replayed batch writes its rows again, and the first attempt may have stopped half-way.
+        # All attempts are read: repeated rows do not change the latest state.
+        parts.append(changes.drop("attempt"))
     if snapshot is not None:
         parts.append(spark.read.schema(_SNAPSHOT_SCHEMA).parquet(snapshot[1]))
     if not parts:
@@ -137,9 +144,10 @@ def compact_changes(spark: SparkSession, output_dir: str) -> int | None:
     rather than to the stream's whole history. The snapshot is written under
     ``<output>/snapshots/`` and becomes visible through a marker written
     last; nothing is deleted. Run it while the stream is running or stopped:
-    batches committed after the snapshot's last batch are read as changes.
+    the newest batch, which may be incomplete, and all later ones are read as
+    changes.
     """
-    states = _group_states_now(spark, output_dir)
+    states = _group_states_now(spark, output_dir, finished_only=True)
     if states is None:
         return None
     base = output_dir.rstrip("/")

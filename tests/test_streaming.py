@@ -1,5 +1,6 @@
 """The orphan stream ends where the batch test over all rows ends (rows made up for the test)."""
 
+import glob
 import os
 
 from rows import TS, frame
@@ -50,3 +51,14 @@ def test_compacted_log_gives_the_same_orphans(spark, scratch):
             assert compact_changes(spark, out) is not None
         assert sorted(map(tuple, current_orphans(spark, out).collect())) == expected(i)
     assert sorted(r.item_id for r in current_orphans(spark, out).collect()) == [1, 8, 9]
+
+
+def test_a_partial_attempt_beside_a_full_one_loses_nothing(spark, scratch):
+    rows = [_line(1, 1, "A"), _line(3, 2, "B"), _line(5, 3, "C")]
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    frame(spark, "sales_flat_order_item", rows).write.parquet(os.path.join(source, "b0"))
+    whole = run_orphan_tracking(spark, f"{source}/*", out, os.path.join(scratch, "checkpoint")).collect()
+    attempt = spark.read.parquet(*glob.glob(f"{out}/changes/batch_id=0/attempt=*")).limit(1)
+    attempt.write.parquet(f"{out}/changes/batch_id=0/attempt=0")
+    assert sorted(map(tuple, current_orphans(spark, out).collect())) == sorted(map(tuple, whole))
+    assert compact_changes(spark, out) is None
