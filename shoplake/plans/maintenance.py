@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.config import COUPON_RULE
 from shoplake.operators import maintenance as mt
@@ -21,6 +22,40 @@ def coupon_report(spark: SparkSession, tables_dir: str, rule_id: int = COUPON_RU
     return mt.coupon_report(read_table(spark, tables_dir, "salesrule_coupon"), rule_id)
 
 
+def sales_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sales rule costs: its coupons and their uses, and the orders, lines and discount it was applied to.
+
+    A line counts in full for every rule it lists, and copies of a line count once.
+    """
+    lines = read_table(spark, tables_dir, "sales_flat_order_item")
+    listed = (
+        lines.where("applied_rule_ids IS NOT NULL")
+        .select("item_id", "order_id", "applied_rule_ids", "base_discount_amount")
+        .dropDuplicates(["item_id"])
+        .selectExpr(
+            "order_id",
+            "coalesce(base_discount_amount, 0) AS discount",
+            "explode(array_distinct(transform(filter(transform(split(applied_rule_ids, ','), x -> trim(x)),"
+            " x -> x rlike '\\\\A[0-9]+\\\\z'), x -> try_cast(x AS BIGINT)))) AS rule_id",
+        )
+        .where("rule_id IS NOT NULL")
+    )
+    # Orders are counted in two steps, so a rule on most lines is summed up before it is shuffled.
+    by_order = listed.groupBy("rule_id", "order_id").agg(F.count("*").alias("lines"), F.sum("discount").alias("discount"))
+    used = by_order.groupBy("rule_id").agg(F.sum("lines").alias("lines"), F.count("*").alias("orders"), F.sum("discount").alias("discount"))
+    coupons = (
+        read_table(spark, tables_dir, "salesrule_coupon")
+        .where("rule_id IS NOT NULL")
+        .groupBy("rule_id")
+        .agg(F.count("*").alias("coupons"), F.sum("times_used").alias("coupon_uses"))
+    )
+    return used.join(coupons, "rule_id", "full").selectExpr(
+        "rule_id",
+        *[f"coalesce({c}, 0) AS {c}" for c in ("coupons", "coupon_uses", "lines", "orders")],
+        "CAST(coalesce(discount, 0) AS DECIMAL(22, 4)) AS discount",
+    )
+
+
 def write_coupon_report(report: DataFrame, path: str) -> None:
     """Write the coupon report with its labels ('Rule ID', 'Coupon Code', ...)."""
     export_report(report, path, COUPON_LABELS)

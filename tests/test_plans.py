@@ -5,10 +5,10 @@ import os
 import pytest
 from conftest import data_root
 
-from shoplake.plans import attributes, catalog, lines
+from shoplake.plans import attributes, catalog, lines, maintenance
 from shoplake.plans.reference_sql import available
 
-JOBS = [getattr(m, n) for n in available() for m in (attributes, catalog, lines) if hasattr(m, n)]
+JOBS = [getattr(m, n) for n in available() for m in (attributes, catalog, lines, maintenance) if hasattr(m, n)]
 
 
 def _plan(df):
