@@ -117,24 +117,39 @@ def repair_audit(
     varchar_values: DataFrame,
     options: RepairOptions = RepairOptions(),
     orders: DataFrame | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """One audit row per repair case, with the new ids of the children it creates.
 
     Columns: ``AUDIT_COLUMNS`` plus ``product_id``, ``product_type`` and
     ``product_name`` of the SKU's product (NULL without one). ``orders``, a
     DataFrame with an ``order_id`` column, restricts the repair to those
-    orders; by default every order is repaired. Runs two jobs that
+    orders; by default every order is repaired. Where the given lines already
+    hold the children of earlier repairs, ``stored`` names the cart and order
+    lines without them: each order's quote is found from those, so a repaired
+    order keeps its quote and a repeated repair adds nothing. Runs jobs that
     checkpoint the intermediates; the returned DataFrame is lazy.
     """
-    quote_orphans = orphan_lines(quote_lines, QUOTE, options.folded)
-    order_orphans = orphan_lines(order_lines, ORDER, options.folded)
-    if orders is not None:
-        order_orphans = order_orphans.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+
+    def chosen_orphans(lines: DataFrame) -> DataFrame:
+        orphans = orphan_lines(lines, ORDER, options.folded)
+        return orphans if orders is None else orphans.join(orders.select("order_id"), "order_id", "left_semi")
+
+    order_orphans = chosen_orphans(order_lines)
     # The linked order orphans feed the quote lookup, the pairing and the
     # order-only cases; computing them once keeps the order-line table to one
     # scan and one aggregation.
     linked = materialize(link_quote_lines(order_orphans, quote_line_keys(quote_lines, order_orphans)))
-    reached = order_quotes(linked)
+    if stored is None:
+        reached = order_quotes(linked)
+    else:
+        first_orphans = materialize(chosen_orphans(stored[1]))
+        reached = materialize(order_quotes(link_quote_lines(first_orphans, quote_line_keys(stored[0], first_orphans))))
+    cart = quote_lines
+    if orders is not None:
+        # Only the quotes that the chosen orders reach are grouped.
+        cart = cart.join(reached.where("quote_id IS NOT NULL").select("quote_id"), "quote_id", "left_semi")
+    quote_orphans = orphan_lines(cart, QUOTE, options.folded)
     pairs = pair_orphans(quote_orphans, linked, reached)
     catalog = product_by_sku(products, varchar_values, options.name_attribute, options.folded)
 

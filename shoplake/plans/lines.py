@@ -4,6 +4,9 @@ The repair finds configurable cart and order lines whose child line is
 missing, creates the children in both tables and reports every case. The
 reports show what the shop's SKU-based orphan test catches and misses, and
 the link faults between order lines and cart lines.
+
+Every job takes the root of published repairs as ``repairs_root`` and then works
+on the line tables with the children of those repairs.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from shoplake.operators.repair import (
     RepairOptions,
     order_children as build_order_children,
     quote_children as build_quote_children,
-    repair_audit,
 )
+from shoplake.sources.line_store import line_tables, repair_cases
 from shoplake.sources.scratch import materialize
 from shoplake.sources.tables import ShopTables
 
@@ -26,39 +29,33 @@ QUOTES = "sales_flat_quote_item"
 ORDERS = "sales_flat_order_item"
 
 
-def _audit(t: ShopTables, options: RepairOptions) -> DataFrame:
-    return repair_audit(
-        t[QUOTES], t[ORDERS], t["catalog_product_entity"], t["catalog_product_entity_varchar"], options
-    )
-
-
-def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_order_lines(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Configurable order lines whose SKU occurs only once in their order."""
-    orphans = ln.orphan_lines(ShopTables(spark, tables_dir)[ORDERS], ln.ORDER)
+    orphans = ln.orphan_lines(line_tables(spark, tables_dir, repairs_root)[ORDERS], ln.ORDER)
     return orphans.select("item_id", "order_id", "quote_item_id", "sku")
 
 
-def orphan_order_lines_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_order_lines_folded(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """The orphan order-line test with SKUs compared ignoring case and trailing spaces."""
-    orphans = ln.orphan_lines(ShopTables(spark, tables_dir)[ORDERS], ln.ORDER, folded=True)
+    orphans = ln.orphan_lines(line_tables(spark, tables_dir, repairs_root)[ORDERS], ln.ORDER, folded=True)
     return orphans.select("item_id", "order_id", "quote_item_id", "sku")
 
 
-def orphan_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_quote_lines(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Configurable cart lines whose SKU occurs only once in their quote."""
-    orphans = ln.orphan_lines(ShopTables(spark, tables_dir)[QUOTES], ln.QUOTE)
+    orphans = ln.orphan_lines(line_tables(spark, tables_dir, repairs_root)[QUOTES], ln.QUOTE)
     return orphans.select("item_id", "quote_id", "sku")
 
 
-def single_sku_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def single_sku_groups(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """(order, SKU) pairs whose SKU is on exactly one line of the order, with that line."""
-    lines = ShopTables(spark, tables_dir)[ORDERS]
+    lines = line_tables(spark, tables_dir, repairs_root)[ORDERS]
     return ln.single_line_groups(lines, "order_id").select("order_id", "sku", "item_id", "product_type")
 
 
-def orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_counts(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Number of orphan cart lines in each quote that has any."""
-    orphans = ln.orphan_lines(ShopTables(spark, tables_dir)[QUOTES], ln.QUOTE)
+    orphans = ln.orphan_lines(line_tables(spark, tables_dir, repairs_root)[QUOTES], ln.QUOTE)
     return orphans.groupBy("quote_id").agg(F.count(F.lit(1)).alias("orphans"))
 
 
@@ -67,75 +64,75 @@ def _order_orphans_once(t: ShopTables) -> DataFrame:
     return materialize(ln.orphan_lines(t[ORDERS], ln.ORDER))
 
 
-def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_quotes(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """For each order with orphans, the quote it came from and the orphan that leads there."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     orphans = _order_orphans_once(t)
     linked = ln.link_quote_lines(orphans, ln.quote_line_keys(t[QUOTES], orphans))
     return ln.order_quotes(linked).select("order_id", "quote_id", "via_item_id")
 
 
-def pair_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_orphans(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Each orphan cart line of a reached quote with the order orphan made from it."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     order_orphans = _order_orphans_once(t)
     reached = ln.order_quotes(ln.link_quote_lines(order_orphans, ln.quote_line_keys(t[QUOTES], order_orphans)))
     pairs = ln.pair_orphans(ln.orphan_lines(t[QUOTES], ln.QUOTE), order_orphans, reached)
     return pairs.select("quote_item_id", "quote_id", "order_id", "order_item_id")
 
 
-def products_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products_by_sku(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Catalog product, type and name behind every SKU on a cart or order line."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     skus = t[QUOTES].select("sku").unionByName(t[ORDERS].select("sku")).where(F.col("sku").isNotNull()).distinct()
     catalog = ln.product_by_sku(t["catalog_product_entity"], t["catalog_product_entity_varchar"], 71)
     return skus.join(catalog, skus.sku == catalog.sku_key, "left").select("sku", "product_id", "type_id", "name")
 
 
-def repair_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_line_items(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Audit of the all-orders line repair: one row per case with the new child ids."""
-    return _audit(ShopTables(spark, tables_dir), RepairOptions()).select(*AUDIT_COLUMNS)
+    return repair_cases(spark, tables_dir, repairs_root, RepairOptions()).select(*AUDIT_COLUMNS)
 
 
-def repair_line_items_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_line_items_folded(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Audit of the line repair with SKUs compared ignoring case and trailing spaces."""
-    return _audit(ShopTables(spark, tables_dir), RepairOptions(folded=True)).select(*AUDIT_COLUMNS)
+    return repair_cases(spark, tables_dir, repairs_root, RepairOptions(folded=True)).select(*AUDIT_COLUMNS)
 
 
-def quote_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quote_children(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """The child cart lines the repair adds."""
-    t = ShopTables(spark, tables_dir)
-    return build_quote_children(_audit(t, RepairOptions()), t[QUOTES])
+    t = line_tables(spark, tables_dir, repairs_root)
+    return build_quote_children(repair_cases(spark, tables_dir, repairs_root, RepairOptions()), t[QUOTES])
 
 
-def order_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_children(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """The child order lines the repair adds, linked to the new cart children."""
-    t = ShopTables(spark, tables_dir)
-    return build_order_children(_audit(t, RepairOptions()), t[ORDERS])
+    t = line_tables(spark, tables_dir, repairs_root)
+    return build_order_children(repair_cases(spark, tables_dir, repairs_root, RepairOptions()), t[ORDERS])
 
 
-def repair_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_line_items_literal(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """New child lines with the original procedure's literal values, one row per child."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     options = RepairOptions(literal=True)
-    audit = _audit(t, options)
+    audit = repair_cases(spark, tables_dir, repairs_root, options)
     columns = ["parent_item_id", "sku", "name", "product_type", "applied_rule_ids"]
     quotes = build_quote_children(audit, t[QUOTES], options).select(F.lit("quote").alias("side"), *columns)
     orders = build_order_children(audit, t[ORDERS], options).select(F.lit("order").alias("side"), *columns)
     return quotes.unionByName(orders)
 
 
-def repair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_summary(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Number of audit rows and distinct orders per repair case."""
-    audit = _audit(ShopTables(spark, tables_dir), RepairOptions())
+    audit = repair_cases(spark, tables_dir, repairs_root, RepairOptions())
     per_order = audit.groupBy("status", "order_id").agg(F.count(F.lit(1)).alias("rows"))
     return per_order.groupBy("status").agg(F.sum("rows").alias("rows"), F.count("order_id").alias("orders"))
 
 
-def order_tax_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_tax_after_repair(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Tax totals of repaired orders before and after their new children are added."""
-    t = ShopTables(spark, tables_dir)
-    children = build_order_children(_audit(t, RepairOptions()), t[ORDERS])
+    t = line_tables(spark, tables_dir, repairs_root)
+    children = build_order_children(repair_cases(spark, tables_dir, repairs_root, RepairOptions()), t[ORDERS])
     added = children.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("new_children"),
         F.sum(F.coalesce("tax_amount", F.lit(0).cast("decimal(12,4)"))).alias("added_tax"),
@@ -156,9 +153,9 @@ def order_tax_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def orphan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_trend(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Daily number of orphan order lines and of the orders they are on."""
-    orphans = ln.orphan_lines(ShopTables(spark, tables_dir)[ORDERS], ln.ORDER)
+    orphans = ln.orphan_lines(line_tables(spark, tables_dir, repairs_root)[ORDERS], ln.ORDER)
     per_order = orphans.groupBy(F.to_date("created_at").alias("day"), "order_id").agg(
         F.count(F.lit(1)).alias("orphan_lines")
     )
@@ -170,9 +167,9 @@ def _both_sides(t: ShopTables):
         yield side, ln.DOCUMENT[side], t[table]
 
 
-def childless_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def childless_parents(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Configurable lines that no line names as parent, and whether the SKU test flags them."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     out = None
     for side, document, lines in _both_sides(t):
         parents = (
@@ -201,9 +198,9 @@ def childless_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def misflagged_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def misflagged_parents(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Orphans by the SKU test that do have child lines, with the children's SKUs."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     out = None
     for side, document, lines in _both_sides(t):
         children = (
@@ -220,17 +217,17 @@ def misflagged_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def dangling_quote_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dangling_quote_links(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Order lines pointing to a cart line that does not exist."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     links = t[ORDERS].where(F.col("quote_item_id").isNotNull()).select("item_id", "order_id", "quote_item_id").distinct()
     existing = t[QUOTES].select(F.col("item_id").alias("quote_item_id")).distinct()
     return links.join(existing, "quote_item_id", "left_anti").select("item_id", "order_id", "quote_item_id")
 
 
-def unknown_line_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unknown_line_skus(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Line SKUs matching no catalog SKU, per side, with the number of lines carrying them."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     known = t["catalog_product_entity"].where(F.col("sku").isNotNull()).select("sku").distinct()
     out = None
     for side, _, lines in _both_sides(t):
@@ -245,9 +242,9 @@ def unknown_line_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def quote_link_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quote_link_mismatches(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Order lines whose SKU differs from the SKU of the cart line they came from."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     order_lines = t[ORDERS].select("item_id", "order_id", "quote_item_id", F.col("sku").alias("order_sku")).distinct()
     quote_lines = t[QUOTES].select(F.col("item_id").alias("quote_item_id"), F.col("sku").alias("quote_sku")).distinct()
     return (
@@ -257,9 +254,9 @@ def quote_link_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def unreached_quote_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unreached_quote_orphans(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Orphan cart lines whose quote no order with orphans reaches, and whether the quote was ordered."""
-    t = ShopTables(spark, tables_dir)
+    t = line_tables(spark, tables_dir, repairs_root)
     order_orphans = _order_orphans_once(t)
     keys = ln.quote_line_keys(t[QUOTES], order_orphans)
     reached = ln.reached_quotes(ln.order_quotes(ln.link_quote_lines(order_orphans, keys))).select("quote_id")
@@ -272,3 +269,31 @@ def unreached_quote_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(ordered, "quote_id", "left")
         .select("item_id", "quote_id", "sku", F.coalesce("ordered", F.lit(False)).alias("ordered"))
     )
+
+
+def orphans_left_after_repair(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
+    """Lines that still lack a child once all orders are repaired, with the reason, for repair by hand.
+
+    ``unreached`` marks a cart line whose quote no order with orphans reaches;
+    the other reasons are the statuses of the repair's audit.
+    """
+    t = line_tables(spark, tables_dir, repairs_root)
+    audit = materialize(repair_cases(spark, tables_dir, repairs_root))
+    children = {QUOTES: build_quote_children(audit, t[QUOTES]), ORDERS: build_order_children(audit, t[ORDERS])}
+    out = None
+    for side, table in ((ln.QUOTE, QUOTES), (ln.ORDER, ORDERS)):
+        repaired = t[table].unionByName(materialize(children[table]), allowMissingColumns=True)
+        reasons = audit.select(F.col(f"{side}_item_id").alias("item_id"), "status").where("item_id IS NOT NULL")
+        frame = (
+            ln.orphan_lines(repaired, side)
+            .join(reasons, "item_id", "left")
+            .select(
+                F.lit(side).alias("side"),
+                "item_id",
+                F.col(ln.DOCUMENT[side]).alias("document_id"),
+                "sku",
+                F.coalesce("status", F.lit("unreached")).alias("reason"),
+            )
+        )
+        out = frame if out is None else out.unionByName(frame)
+    return out

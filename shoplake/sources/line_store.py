@@ -20,6 +20,7 @@ at a time is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -27,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplake.operators.repair import RepairOptions, order_children, quote_children, repair_audit
-from shoplake.sources.tables import ShopTables, schema_of
+from shoplake.operators.repair import RepairOptions, order_children, quote_children, repair_audit, select_orders
+from shoplake.sources.tables import ShopTables, read_table, schema_of
 
 QUOTES = "sales_flat_quote_item"
 ORDERS = "sales_flat_order_item"
@@ -53,20 +54,49 @@ def committed_runs(spark: SparkSession, repairs_root: str) -> list[str]:
 
 
 def line_tables(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> ShopTables:
-    """Shop tables whose two line tables include the children of committed repair runs."""
+    """Shop tables whose two line tables include the children of committed repair runs.
+
+    With a ``repairs_root`` the line tables keep every column they are stored
+    with; columns that the shop's schema does not name are NULL in the children.
+    """
     t = ShopTables(spark, tables_dir)
     if not repairs_root:
         return t
     runs = committed_runs(spark, repairs_root)
-    if not runs:
-        return t
     for table in (QUOTES, ORDERS):
-        # One scan over every committed run's folder, however many runs there are.
-        added = spark.read.schema(schema_of(table)).parquet(*[f"{run}/{table}" for run in runs])
-        t = t.with_table(table, t[table].unionByName(added))
+        lines = read_table(spark, tables_dir, table, all_columns=True)
+        if runs:
+            # One scan over every committed run's folder, however many runs there are.
+            added = spark.read.schema(schema_of(table)).parquet(*[f"{run}/{table}" for run in runs])
+            lines = lines.unionByName(added, allowMissingColumns=True)
+        t = t.with_table(table, lines)
     return t
 
 
+def repair_cases(
+    spark: SparkSession,
+    tables_dir: str,
+    repairs_root: str | None = None,
+    options: RepairOptions = RepairOptions(),
+    order_numbers: Sequence[int | str] | DataFrame | None = None,
+) -> DataFrame:
+    """The repair audit of the line tables, on top of the repairs published under ``repairs_root``.
+
+    ``order_numbers`` names the orders to repair by their customer-facing
+    numbers (see ``select_orders``); by default all orders are repaired.
+    """
+    t, base = line_tables(spark, tables_dir, repairs_root), ShopTables(spark, tables_dir)
+    return repair_audit(
+        t[QUOTES],
+        t[ORDERS],
+        t["catalog_product_entity"],
+        t["catalog_product_entity_varchar"],
+        options,
+        orders=None if order_numbers is None else select_orders(t["sales_flat_order"], order_numbers),
+        stored=(base[QUOTES], base[ORDERS]) if repairs_root else None,
+    )
+
+
 @dataclass(frozen=True)
 class RepairRun:
     """Where a published run lives and what it added."""
@@ -82,8 +112,9 @@ def publish_repair(
     tables_dir: str,
     repairs_root: str,
     options: RepairOptions = RepairOptions(),
+    order_numbers: Sequence[int | str] | DataFrame | None = None,
 ) -> RepairRun:
-    """Repair all orders and publish the new child lines of both tables together.
+    """Repair all orders, or those numbered, and publish the new child lines of both tables together.
 
     The audit is written first and read back, so the rest of the run works from
     a materialised table instead of recomputing the repair plan per output.
@@ -91,7 +122,7 @@ def publish_repair(
     t = line_tables(spark, tables_dir, repairs_root)
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{repairs_root.rstrip('/')}/run-{run_id}"
-    audit = repair_audit(t[QUOTES], t[ORDERS], t["catalog_product_entity"], t["catalog_product_entity_varchar"], options)
+    audit = repair_cases(spark, tables_dir, repairs_root, options, order_numbers)
     audit.write.mode("errorifexists").parquet(f"{path}/{AUDIT}")
     stored = spark.read.parquet(f"{path}/{AUDIT}")
     quote_children(stored, t[QUOTES], options).write.mode("errorifexists").parquet(f"{path}/{QUOTES}")

@@ -86,6 +86,9 @@ SCHEMAS: dict[str, str] = {
         "row_invoiced DECIMAL(12,4), base_row_invoiced DECIMAL(12,4), row_weight DECIMAL(12,4), "
         "is_nominal INT, is_entitlable INT"
     ),
+    "sales_flat_order": (
+        "entity_id BIGINT, increment_id STRING, store_id INT, customer_group_id INT, reported_number STRING"
+    ),
     "salesrule_coupon": (
         "coupon_id BIGINT, rule_id BIGINT, code STRING, usage_limit INT, usage_per_customer INT, "
         "times_used INT, expiration_date TIMESTAMP_NTZ, type INT"
@@ -128,9 +131,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one shop table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, all_columns: bool = False) -> DataFrame:
+    """Read one shop table with its fixed schema; ``all_columns`` adds the columns that the schema does not name."""
+    path, schema = table_path(tables_dir, name), schema_of(name)
+    if all_columns:
+        known = {column.lower() for column in schema.names}
+        schema = StructType(schema.fields + [f for f in spark.read.parquet(path).schema if f.name.lower() not in known])
+    return spark.read.schema(schema).parquet(path)
 
 
 class ShopTables:
