@@ -2,14 +2,20 @@
 
     python -m shoplake product_feed --tables /data/shop --out /data/exports/feed
     spark-submit --py-files shoplake.zip shoplake/__main__.py attribute_sheet --tables ... --out ...
-    python -m shoplake publish_repair --tables /data/shop --out /data/repairs
+    python -m shoplake publish_repair --tables /data/shop --out /data/repairs --orders 100000123 WEB-77
+    python -m shoplake orphan_order_lines --tables /data/shop --out /data/reports/orphans --repairs /data/repairs
+    python -m shoplake reset_reserved_ids --tables /data/shop --out /data/reset
 
 Jobs are the public functions of ``shoplake.plans`` that take
 ``(spark, tables_dir)``. The feed, the attribute sheet and the coupon report
 are written with their display labels; other results keep their column names.
-``publish_repair`` repairs all orders and publishes a new run under the
-repairs root given as ``--out`` (see ``shoplake.sources.line_store``). The
-output folder of a job must not exist yet.
+``publish_repair`` repairs all orders, or those numbered in ``--orders``, and
+publishes a new run under the repairs root given as ``--out`` (see
+``shoplake.sources.line_store``). Line jobs given that root as ``--repairs``
+read the repaired tables. Jobs that change tables (``reset_reserved_ids``,
+``purge_log_tables``) write the changed tables into the output folder, and
+their report into its subfolder ``report``. The output folder of a job must not
+exist yet.
 """
 
 from __future__ import annotations
@@ -37,7 +43,7 @@ LABELLED_WRITERS: dict[str, Callable[[DataFrame, str, str], None]] = {
     "product_feed_by_store": write_feed_by_store,
     "attribute_sheet": write_attribute_sheet,
     "attribute_sheet_literal": write_attribute_sheet,
-    "coupon_report": lambda df, path, fmt: maintenance.write_coupon_report(df, path),
+    "coupon_report": maintenance.write_coupon_report,
 }
 
 
@@ -74,13 +80,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for each shop table")
     parser.add_argument("--out", required=True, help="new output folder (repairs root for publish_repair)")
     parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
+    parser.add_argument("--repairs", help="root of published repairs whose lines a line job shall read")
+    parser.add_argument("--orders", nargs="+", help="customer-facing numbers of the orders that publish_repair repairs")
     args = parser.parse_args(argv)
+    takes = inspect.signature(available[args.job]).parameters if args.job in available else {}
+    if args.repairs and "repairs_root" not in takes:
+        parser.error(f"{args.job} does not read repaired line tables")
+    if args.orders and args.job != PUBLISH_REPAIR:
+        parser.error("--orders belongs to publish_repair")
     spark = SparkSession.builder.appName(f"shoplake-{args.job}").getOrCreate()
     if args.job == PUBLISH_REPAIR:
-        run = publish_repair(spark, args.tables, args.out)
+        numbers = args.orders and [int(n) if n.isdecimal() else n for n in args.orders]
+        run = publish_repair(spark, args.tables, args.out, order_numbers=numbers)
         print(f"published {run.path}: {run.quote_children} cart and {run.order_children} order child lines")
         return
-    write_result(args.job, available[args.job](spark, args.tables), args.out, args.format)
+    options, out = {}, args.out
+    if args.repairs:
+        options["repairs_root"] = args.repairs
+    if "out_dir" in takes:
+        options["out_dir"], out = args.out, f"{args.out.rstrip('/')}/report"
+    write_result(args.job, available[args.job](spark, args.tables, **options), out, args.format)
 
 
 if __name__ == "__main__":

@@ -7,14 +7,13 @@ from shoplake.functions.formats import (
     prefix_url,
     price_text,
 )
-from shoplake.functions.text import fold_sku, null_default, sku_key
+from shoplake.functions.text import fold_sku, sku_key
 
 __all__ = [
     "decimal_text",
     "display_timestamp",
     "flag_text",
     "fold_sku",
-    "null_default",
     "prefix_url",
     "price_text",
     "sku_key",

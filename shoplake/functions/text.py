@@ -1,4 +1,4 @@
-"""Text helpers for SKU comparison and NULL defaults."""
+"""Text helpers for SKU comparison."""
 
 from __future__ import annotations
 
@@ -20,9 +20,3 @@ def sku_key(c: Column | str, folded: bool = False) -> Column:
     """The value SKUs are compared by: the SKU itself, or its folded form."""
     col = F.col(c) if isinstance(c, str) else c
     return fold_sku(col) if folded else col
-
-
-def null_default(c: Column | str, default) -> Column:
-    """The value, or ``default`` where it is NULL, keeping the column's type."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col, F.lit(default))

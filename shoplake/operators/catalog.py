@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.config import FeedConfig
+from shoplake.config import STATUS_ENABLED, VISIBILITY_NOT_VISIBLE, FeedConfig
 from shoplake.functions import prefix_url
 
 
@@ -23,8 +23,8 @@ def status_flags(int_values: DataFrame, cfg: FeedConfig = FeedConfig()) -> DataF
     """
     attribute = F.col("attribute_id")
     value = F.col("value")
-    enabled = (attribute == F.lit(cfg.status_attribute)) & (value == F.lit(1))
-    visible = (attribute == F.lit(cfg.visibility_attribute)) & value.isNotNull() & (value != F.lit(1))
+    enabled = (attribute == F.lit(cfg.status_attribute)) & (value == F.lit(STATUS_ENABLED))
+    visible = (attribute == F.lit(cfg.visibility_attribute)) & value.isNotNull() & (value != F.lit(VISIBILITY_NOT_VISIBLE))
     return (
         int_values.where(attribute.isin(cfg.status_attribute, cfg.visibility_attribute))
         .groupBy("entity_id")
@@ -38,7 +38,7 @@ def status_flags(int_values: DataFrame, cfg: FeedConfig = FeedConfig()) -> DataF
 def enabled_ids(int_values: DataFrame, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     """Distinct ``entity_id`` with a status row equal to 1 in any store."""
     return (
-        int_values.where((F.col("attribute_id") == F.lit(cfg.status_attribute)) & (F.col("value") == F.lit(1)))
+        int_values.where((F.col("attribute_id") == F.lit(cfg.status_attribute)) & (F.col("value") == F.lit(STATUS_ENABLED)))
         .select("entity_id")
         .distinct()
     )
@@ -55,7 +55,7 @@ def visible_products(products: DataFrame, int_values: DataFrame, cfg: FeedConfig
         int_values.where(
             (F.col("attribute_id") == F.lit(cfg.visibility_attribute))
             & F.col("value").isNotNull()
-            & (F.col("value") != F.lit(1))
+            & (F.col("value") != F.lit(VISIBILITY_NOT_VISIBLE))
         )
         .select("entity_id")
         .distinct()

@@ -3,9 +3,9 @@
 The feed joins eight narrowed sources to the product table. Every source is
 keyed (or re-keyed) on ``entity_id``: the attribute pivots come out of one
 aggregate per value table, the image choice out of one aggregate on the
-gallery, and the rewrite, price and stock rows are filtered scans. Rewrites and
-stock rows are not collapsed: a product with two qualifying rows of either
-kind appears once per combination, which is how the feed has always behaved.
+gallery, and the rewrite, price and stock rows are filtered scans. A product
+with two qualifying rewrites or stock rows appears once per combination, which
+is how the feed has always behaved; equal rows travel as one row with a count.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from shoplake.operators.catalog import (
     stock_rows,
 )
 from shoplake.operators.eav import resolve_scoped, resolve_store
-from shoplake.operators.joins import left_join_keeping_matches
+from shoplake.operators.joins import copies_of, count_copies, split_left_join
 from shoplake.sources.tables import ShopTables
 
 # Output column names of the feed, in order, and the labels a written feed carries.
@@ -84,36 +84,41 @@ def _format(df: DataFrame, with_url_key: bool, with_store: bool = False) -> Data
     return df.select(*columns)
 
 
-def newest_first(df: DataFrame, *leading: str) -> DataFrame:
-    """Sort by creation day, newest first, NULL days last; ``entity_id`` breaks ties repeatably."""
-    day = F.to_date("created_at")
-    keys = [F.col(c) for c in leading] + [day.desc_nulls_last(), F.col("entity_id")]
-    return df.orderBy(*keys)
+def _offers(df: DataFrame, t: ShopTables, cfg: FeedConfig) -> DataFrame:
+    """Attach prices and stock flags, equal rows once with their counts ``price_copies`` and ``stock_copies``."""
+    prices = indexed_prices(t["catalog_product_index_price"], cfg.customer_group_id, cfg.website_id)
+    stock = stock_rows(t["cataloginventory_stock_item"])
+    return df.join(count_copies(prices, "price_copies"), "entity_id", "left").join(
+        count_copies(stock, "stock_copies"), "entity_id", "left"
+    )
 
 
-def _all_product_ids(t: ShopTables) -> DataFrame:
-    """Every product id: the keys a multiplying feed join pads for (one column of the product table)."""
-    return t["catalog_product_entity"].select("entity_id")
+def _details(df: DataFrame, t: ShopTables, cfg: FeedConfig) -> DataFrame:
+    """Attach prices, stock flags and the one primary image."""
+    images = primary_images(gallery_candidates(t["catalog_product_entity_media_gallery"], cfg)).select(
+        "entity_id", F.col("image_link").alias("full_image_link")
+    )
+    return _offers(df, t, cfg).join(images, "entity_id", "left")
 
 
-def _attach_prices_stock_images(df: DataFrame, t: ShopTables, cfg: FeedConfig, ids: DataFrame) -> DataFrame:
-    """Attach every price and stock row (they multiply feed rows) and the one primary image.
+def _feed_rows(df: DataFrame, urls: DataFrame, on: Sequence[str], sort: bool) -> DataFrame:
+    """Attach every page URL and write each counted row out as often as it occurs.
 
-    ``ids`` holds every product id, a superset of the feed's; the multiplying
-    joins are written as splittable inner joins (``left_join_keeping_matches``).
+    URLs come last, so that a product with very many of them is not gathered
+    again by a later join. Sorted rows come newest day first, NULL days last;
+    the further keys spread a product with many rows over several sort tasks.
     """
-    prices = indexed_prices(t["catalog_product_index_price"], cfg.customer_group_id, cfg.website_id)
-    stock = stock_rows(t["cataloginventory_stock_item"])
-    images = primary_images(gallery_candidates(t["catalog_product_entity_media_gallery"], cfg)).select(
-        "entity_id", F.col("image_link").alias("full_image_link")
+    feed = split_left_join(df, count_copies(urls, "url_copies"), on).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies_of("url_copies", "price_copies", "stock_copies")))
     )
-    with_prices = left_join_keeping_matches(df, prices, ids, ["entity_id"])
-    with_stock = left_join_keeping_matches(with_prices, stock, ids, ["entity_id"])
-    return with_stock.join(images, "entity_id", "left")
+    if not sort:
+        return feed
+    leading = [F.col(c) for c in on if c != "entity_id"]
+    return feed.orderBy(*leading, F.to_date("created_at").desc_nulls_last(), "entity_id", "full_url", "copy")
 
 
-def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = True) -> DataFrame:
-    """The feed for one store view, newest creation day first (NULL last)."""
+def _texts(t: ShopTables, cfg: FeedConfig) -> DataFrame:
+    """Feed products with their store-resolved texts and weight."""
     products = feed_products(
         t["catalog_product_entity"].select("entity_id", "sku", "created_at"), t["catalog_product_entity_int"], cfg
     )
@@ -122,25 +127,47 @@ def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = Tru
         texts["url_key"] = cfg.url_key_attribute
     names = resolve_store(t["catalog_product_entity_varchar"], texts, cfg.store_id, cfg.default_store)
     descriptions = resolve_store(
-        t["catalog_product_entity_text"], {"product_description": cfg.description_attribute}, cfg.store_id
+        t["catalog_product_entity_text"], {"product_description": cfg.description_attribute}, cfg.store_id, cfg.default_store
     )
     weights = resolve_store(
-        t["catalog_product_entity_decimal"], {"shipping_weight": cfg.weight_attribute}, cfg.store_id
+        t["catalog_product_entity_decimal"], {"shipping_weight": cfg.weight_attribute}, cfg.store_id, cfg.default_store
     )
-    urls = page_urls(t["core_url_rewrite"], cfg.store_id, cfg.page_url_prefix).select("entity_id", "full_url")
-    feed = (
+    return (
         products.join(names.select("entity_id", *texts), "entity_id", "left")
         .join(descriptions.select("entity_id", "product_description"), "entity_id", "left")
         .join(weights.select("entity_id", "shipping_weight"), "entity_id", "left")
     )
-    ids = _all_product_ids(t)
-    feed = left_join_keeping_matches(feed, urls, ids, ["entity_id"])
-    feed = _attach_prices_stock_images(feed, t, cfg, ids)
-    if sort:
-        feed = newest_first(feed)
+
+
+def product_feed(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = True) -> DataFrame:
+    """The feed for one store view, newest creation day first (NULL last)."""
+    urls = page_urls(t["core_url_rewrite"], cfg.store_id, cfg.page_url_prefix).select("entity_id", "full_url")
+    feed = _feed_rows(_details(_texts(t, cfg), t, cfg), urls, ["entity_id"], sort)
     return _format(feed, cfg.with_url_key)
 
 
+def _url_counts(t: ShopTables, cfg: FeedConfig) -> DataFrame:
+    """Page URLs of each product, counted by whether they are NULL."""
+    urls = page_urls(t["core_url_rewrite"], cfg.store_id, cfg.page_url_prefix)
+    return count_copies(urls.select("entity_id", F.col("full_url").isNotNull().alias("has_url")), "url_copies")
+
+
+def feed_row_counts(t: ShopTables, cfg: FeedConfig = FeedConfig()) -> DataFrame:
+    """Number of feed rows of each product (``feed_rows``), multiplied from counts without building the rows."""
+    products = feed_products(t["catalog_product_entity"].select("entity_id"), t["catalog_product_entity_int"], cfg)
+    counted = _offers(products, t, cfg).join(_url_counts(t, cfg), "entity_id", "left")
+    return counted.groupBy("entity_id").agg(F.sum(copies_of("url_copies", "price_copies", "stock_copies")).alias("feed_rows"))
+
+
+def counted_feed(t: ShopTables, cfg: FeedConfig = FeedConfig()) -> DataFrame:
+    """Feed columns before formatting, where ``feed_rows`` says how many feed rows a row stands for.
+
+    Page URLs are reduced to ``has_url``, so a product has a handful of rows at most.
+    """
+    counted = _details(_texts(t, cfg), t, cfg).join(_url_counts(t, cfg), "entity_id", "left")
+    return counted.withColumn("feed_rows", copies_of("url_copies", "price_copies", "stock_copies"))
+
+
 def product_feed_by_store(
     t: ShopTables, stores: Sequence[int] = (1, 2, 3), cfg: FeedConfig = FeedConfig(), sort: bool = True
 ) -> DataFrame:
@@ -154,11 +181,13 @@ def product_feed_by_store(
     products = feed_products(
         t["catalog_product_entity"].select("entity_id", "sku", "created_at"), t["catalog_product_entity_int"], cfg
     )
-    names = resolve_scoped(t["catalog_product_entity_varchar"], {"product_name": cfg.name_attribute}, stores)
+    names = resolve_scoped(t["catalog_product_entity_varchar"], {"product_name": cfg.name_attribute}, stores, cfg.default_store)
     descriptions = resolve_scoped(
-        t["catalog_product_entity_text"], {"product_description": cfg.description_attribute}, stores
+        t["catalog_product_entity_text"], {"product_description": cfg.description_attribute}, stores, cfg.default_store
+    )
+    weights = resolve_scoped(
+        t["catalog_product_entity_decimal"], {"shipping_weight": cfg.weight_attribute}, stores, cfg.default_store
     )
-    weights = resolve_scoped(t["catalog_product_entity_decimal"], {"shipping_weight": cfg.weight_attribute}, stores)
 
     def per_store(name: str) -> list[str]:
         return [f"{name}__{s}" for s in stores]
@@ -197,12 +226,7 @@ def product_feed_by_store(
         "store_id",
         prefix_url(cfg.page_url_prefix, "request_path").alias("full_url"),
     )
-    ids = _all_product_ids(t)
-    keys = ids.withColumn("store_id", F.explode(F.array(*[F.lit(s).cast("int") for s in stores])))
-    feed = left_join_keeping_matches(expanded, urls, keys, ["entity_id", "store_id"])
-    feed = _attach_prices_stock_images(feed, t, cfg, ids)
-    if sort:
-        feed = newest_first(feed, "store_id")
+    feed = _feed_rows(_details(expanded, t, cfg), urls, ["entity_id", "store_id"], sort)
     return _format(feed, with_url_key=False, with_store=True)
 
 
@@ -246,14 +270,6 @@ def product_feed_literal(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bo
         .join(descriptions, "sku", "left")
         .join(weights, "entity_id", "left")
     )
-    ids = _all_product_ids(t)
-    feed = left_join_keeping_matches(feed, urls, ids, ["entity_id"])
-    feed = _attach_prices_stock_images(feed, t, cfg, ids)
-    if sort:
-        feed = newest_first(feed)
+    feed = _feed_rows(_details(feed, t, cfg), urls, ["entity_id"], sort)
     return _format(feed, with_url_key=False)
 
-
-def label_columns(df: DataFrame, labels: dict[str, str] = FEED_LABELS) -> DataFrame:
-    """Rename output columns to their display labels, such as 'Entity ID'."""
-    return df.select(*[F.col(c).alias(labels.get(c, c)) for c in df.columns])

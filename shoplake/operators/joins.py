@@ -1,38 +1,57 @@
-"""A left join that stays splittable when one key holds a large share of the right side.
-
-The feed attaches rewrite, price and stock rows with left joins that keep
-every match, so a product with many such rows multiplies its feed rows. If
-one product held a large share of a right-hand table, a plain left join would
-send all of it to one task: adaptive execution splits a skewed partition only
-on the preserved side of an outer join. The same result is an inner join with
-the right side plus one all-NULL row for every left key it lacks; Spark splits
-skewed partitions of an inner join on either side. The padding rows come from
-an anti-join of the left keys against the distinct right keys, which collapse
-map-side however hot a key is.
+"""Left joins that keep every match and still spread a hot key over several tasks.
+
+The feed attaches rewrite, price and stock rows with left joins that keep every
+match, so one product can hold a large share of a table. Repeated rows are first
+counted (``count_copies``), which collapses them before any shuffle. What is
+left of a hot key are different rows: ``split_left_join`` deals them into parts
+by their values and repeats the key's left rows once for each part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+#: A key with more than this share of the rows is split, so there are fewer than 1 / HOT_SHARE such keys.
+HOT_SHARE = 0.001
+#: Keys with fewer rows are never split: one task joins them easily.
+HOT_ROWS = 100_000
 
-def with_missing_keys(right: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``right`` plus one row, NULL outside ``on``, for every row of ``keys`` that ``right`` lacks.
 
-    ``keys`` holds distinct, non-NULL keys (for example every product id), so
-    ``left.join(with_missing_keys(right, keys, on), on)`` equals
-    ``left.join(right, on, "left")`` for a ``left`` whose keys are in ``keys``.
-    ``keys`` may hold more keys than ``left`` uses: their padding rows meet
-    no left row, so a cheap superset (one column of a table) will do.
-    """
-    on = list(on)
-    present = right.select(*on).distinct()
-    missing = keys.select(*on).join(present, on, "left_anti")
-    return right.unionByName(missing, allowMissingColumns=True)
+def count_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Each different row once, with the number of its copies in the column ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(copies))
+
 
+def copies_of(*columns: str) -> Column:
+    """How many joined rows one row stands for, given its counts; a count without a match is NULL and stands for one."""
+    total = F.lit(1).cast("bigint")
+    for column in columns:
+        total = total * F.coalesce(F.col(column), F.lit(1))
+    return total
 
-def left_join_keeping_matches(left: DataFrame, right: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``left.join(right, on, "left")`` as an inner join that adaptive execution can split on either side."""
-    return left.join(with_missing_keys(right, keys, on), list(on))
+
+def split_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``left.join(right, on, "left")`` with the rows of a hot key dealt to several tasks.
+
+    ``right`` should hold different rows (see ``count_copies``), as equal rows
+    go to the same part. The broadcast list of hot keys has fewer than
+    ``1 / HOT_SHARE`` rows at any data size.
+    """
+    on = list(on)
+    counts = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+    share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()
+    hot = F.broadcast(
+        counts.where((F.col("_rows") > hot_rows) & (share > HOT_SHARE)).select(*on, F.ceil(share / HOT_SHARE).cast("int").alias("_parts"))
+    )
+    values = [c for c in right.columns if c not in on]
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    dealt = right.join(hot, on, "left").select(
+        *right.columns, F.pmod(F.xxhash64(*values), parts).cast("int").alias("_part"), F.lit(True).alias("_matched")
+    )
+    repeated = left.join(hot, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = repeated.join(dealt, [*on, "_part"], "left")
+    # A hot key has matches, so its left rows that met an empty part are no rows of the join.
+    return joined.where("_matched OR _parts IS NULL").select(*left.columns, *values)

@@ -9,7 +9,7 @@ grouped by value table and each value table is pivoted by one aggregate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,22 @@ from shoplake.sources.tables import VALUE_TABLES, ShopTables
 # Spark type of the value column of each value table.
 VALUE_TYPES = {"varchar": "string", "text": "string", "decimal": "decimal(12,4)", "int": "int"}
 
+# Value table of the codes that are not text, for columns whose code the dictionary lacks.
+CODE_BACKENDS = {
+    "price": "decimal",
+    "special_price": "decimal",
+    "cost": "decimal",
+    "weight": "decimal",
+    "status": "int",
+    "visibility": "int",
+    "tax_class_id": "int",
+}
 
-def _null_column(name: str, backend: str) -> Column:
-    return F.lit(None).cast(VALUE_TYPES.get(backend, "string")).alias(name)
+
+def _null_column(code: str, found: Mapping[str, tuple[int, str]]) -> Column:
+    """An all-NULL column of the type that the code's values have."""
+    backend = found[code][1] if code in found else CODE_BACKENDS.get(code, "varchar")
+    return F.lit(None).cast(VALUE_TYPES.get(backend, "string")).alias(code)
 
 
 def attribute_sheet(
@@ -43,8 +56,7 @@ def attribute_sheet(
     found = attribute_ids(t["eav_attribute"], codes, entity_type_id)
     products = t["catalog_product_entity"].select("entity_id", "sku")
     if len(found) < len(codes):
-        backends = {c: found[c][1] if c in found else "varchar" for c in codes}
-        return products.where(F.lit(False)).select("sku", *[_null_column(c, backends[c]) for c in codes])
+        return products.where(F.lit(False)).select("sku", *[_null_column(c, found) for c in codes])
     sheet = products
     for backend, attributes in by_backend(found, codes).items():
         pivot = resolve_store(t[VALUE_TABLES[backend]], attributes, store_id, default_store)
@@ -75,7 +87,7 @@ def attribute_sheet_literal(
     found = attribute_ids(t["eav_attribute"], codes, entity_type_id)
     products = t["catalog_product_entity"].select("entity_id", "sku")
     if len(found) < len(codes):
-        return products.where(F.lit(False)).select("sku", *[_null_column(c, "varchar") for c in codes])
+        return products.where(F.lit(False)).select("sku", *[F.lit(None).cast("string").alias(c) for c in codes])
     sheet = products
     for backend, attributes in by_backend(found, codes).items():
         pivot = resolve_store(t[VALUE_TABLES[backend]], attributes, store_id, default_store)
@@ -107,10 +119,9 @@ def multi_store_attribute_sheet(
     found = attribute_ids(t["eav_attribute"], codes, entity_type_id)
     products = t["catalog_product_entity"].select("entity_id", "sku")
     if len(found) < len(codes):
-        backends = {c: found[c][1] if c in found else "varchar" for c in codes}
         return products.where(F.lit(False)).select(
             "entity_id", F.lit(None).cast("int").alias("store_id"), "sku",
-            *[_null_column(c, backends[c]) for c in codes],
+            *[_null_column(c, found) for c in codes],
         )
     sheet = products
     for backend, attributes in by_backend(found, codes).items():
@@ -170,7 +181,7 @@ def flat_product_catalog(
         if code in present:
             columns.append(F.col(code))
         else:
-            columns.append(_null_column(code, found.get(code, (0, "varchar"))[1]))
+            columns.append(_null_column(code, found))
     return flat.select("entity_id", "sku", "type_id", "created_at", *columns)
 
 

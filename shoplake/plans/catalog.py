@@ -19,6 +19,7 @@ from shoplake.functions import formats
 from shoplake.operators import catalog as cat
 from shoplake.operators import feed as feed_ops
 from shoplake.operators.eav import resolve_store
+from shoplake.operators.joins import copies_of, count_copies
 from shoplake.sources.tables import ShopTables
 
 
@@ -98,10 +99,10 @@ def product_prices(spark: SparkSession, tables_dir: str, cfg: FeedConfig = FeedC
 def product_stock(spark: SparkSession, tables_dir: str, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     """Stock flag of each enabled product, one row per stock row, NULL without any."""
     t = ShopTables(spark, tables_dir)
-    return (
-        _enabled(t, cfg)
-        .select("entity_id")
-        .join(cat.stock_rows(t["cataloginventory_stock_item"]), "entity_id", "left")
+    stock = count_copies(cat.stock_rows(t["cataloginventory_stock_item"]), "copies")
+    counted = _enabled(t, cfg).select("entity_id").join(stock, "entity_id", "left")
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies_of("copies")))).select(
+        "entity_id", "is_in_stock"
     )
 
 
@@ -166,12 +167,7 @@ def product_feed_by_store(
 def feed_multiplicity(spark: SparkSession, tables_dir: str, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     """Products with several feed rows, with the rewrite and stock rows that multiply them."""
     t = ShopTables(spark, tables_dir)
-    feed_rows = (
-        feed_ops.product_feed(t, cfg, sort=False)
-        .groupBy("entity_id")
-        .agg(F.count(F.lit(1)).alias("feed_rows"))
-        .where(F.col("feed_rows") > 1)
-    )
+    feed_rows = feed_ops.feed_row_counts(t, cfg).where("feed_rows > 1")
     url_rows = (
         cat.page_urls(t["core_url_rewrite"], cfg.store_id, cfg.page_url_prefix)
         .groupBy("entity_id")
@@ -209,21 +205,20 @@ def feed_exclusions(spark: SparkSession, tables_dir: str, cfg: FeedConfig = Feed
 
 def feed_completeness(spark: SparkSession, tables_dir: str, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     """One-row summary of the feed: rows, products and empty columns."""
-    feed = feed_ops.product_feed(ShopTables(spark, tables_dir), cfg, sort=False)
+    feed = feed_ops.counted_feed(ShopTables(spark, tables_dir), cfg)
     checks = {
         "null_name": F.col("product_name").isNull(),
         "null_description": F.col("product_description").isNull(),
-        "null_url": F.col("full_url").isNull(),
+        "null_url": ~F.coalesce("has_url", F.lit(False)),
         "null_price": F.col("final_price").isNull(),
         "null_image": F.col("full_image_link").isNull(),
         "null_weight": F.col("shipping_weight").isNull(),
-        "out_of_stock": F.col("availability") == F.lit("False"),
+        "out_of_stock": formats.flag_text("is_in_stock") == F.lit("False"),
     }
-    # Sum per product first, then over products: the number of product groups
-    # is the distinct product count, without expanding the feed rows.
+    # Sum per product first, then over products: the number of product groups is the distinct product count.
     per_product = feed.groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("feed_rows"),
-        *[F.count(F.when(test, 1)).alias(name) for name, test in checks.items()],
+        F.sum("feed_rows").alias("feed_rows"),
+        *[F.sum(F.when(test, F.col("feed_rows"))).alias(name) for name, test in checks.items()],
     )
     return per_product.agg(
         F.coalesce(F.sum("feed_rows"), F.lit(0)).cast("bigint").alias("feed_rows"),

@@ -56,9 +56,9 @@ def sales_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_coupon_report(report: DataFrame, path: str) -> None:
+def write_coupon_report(report: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write the coupon report with its labels ('Rule ID', 'Coupon Code', ...)."""
-    export_report(report, path, COUPON_LABELS)
+    export_report(report, path, COUPON_LABELS, fmt)
 
 
 def reset_reserved_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

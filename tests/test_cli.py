@@ -43,3 +43,31 @@ def test_publish_repair_from_the_command_line(spark, scratch, capsys):
     main(["publish_repair", "--tables", tables, "--out", root])
     assert "0 cart and 0 order child lines" in capsys.readouterr().out
     assert len(committed_runs(spark, root)) == 2
+
+
+def test_reset_writes_changed_tables_or_nothing(spark, scratch):
+    from rows import write_tables
+
+    # Made-up scope rows: the built-in store was moved to id 7.
+    stores = [{"store_id": 7, "code": "Admin"}, {"store_id": 1, "code": "en"}]
+    tables, out = write_tables(spark, os.path.join(scratch, "tables"), core_store=stores), os.path.join(scratch, "reset")
+    main(["reset_reserved_ids", "--tables", tables, "--out", out])
+    rows = spark.read.parquet(f"{out}/core_store.parquet").select("store_id", "code").collect()
+    assert sorted(map(tuple, rows)) == [(0, "Admin"), (1, "en")]
+    assert spark.read.csv(f"{out}/report", header=True).count() == 2
+    clash = write_tables(spark, os.path.join(scratch, "clash"), core_store=[*stores, {"store_id": 0, "code": "de"}])
+    with pytest.raises(ValueError):
+        main(["reset_reserved_ids", "--tables", clash, "--out", os.path.join(scratch, "refused")])
+    assert not os.path.exists(os.path.join(scratch, "refused"))
+
+
+def test_purge_writes_empty_tables(spark, scratch):
+    from shoplake.operators.maintenance import LOG_TABLES
+
+    for name in LOG_TABLES:
+        spark.range(2).write.parquet(f"{scratch}/tables/{name}.parquet")
+    main(["purge_log_tables", "--tables", f"{scratch}/tables", "--out", f"{scratch}/purged"])
+    emptied = spark.read.parquet(f"{scratch}/purged/log_url.parquet")
+    assert emptied.columns == ["id"] and emptied.count() == 0
+    removed = spark.read.csv(f"{scratch}/purged/report", header=True).collect()
+    assert len(removed) == 16 and {r.rows_removed for r in removed} == {"2"}

@@ -1,8 +1,10 @@
 """Text leaves the library unchanged, and display dates do not depend on the session's time zone. All rows are made up."""
 
 from pyspark.sql import functions as F
+from rows import EAV, tables
 
 from shoplake.functions.formats import display_timestamp
+from shoplake.operators import sheet
 from shoplake.operators.repair import select_orders
 from shoplake.sources.sinks import export_report
 
@@ -38,3 +40,11 @@ def test_numbers_in_a_table_find_padded_order_numbers(spark):
     assert chosen([(123,)], "n bigint") == [1]
     assert chosen([("DE-123",)], "n string") == [2]
     assert chosen([("123",)], "n string") == []
+
+
+def test_sheet_columns_keep_their_types_without_their_codes(spark):
+    t = tables(spark, eav_attribute=[row for row in EAV if row["attribute_code"] == "name"])
+    for job in (sheet.attribute_sheet, sheet.multi_store_attribute_sheet, sheet.flat_product_catalog):
+        types = dict(job(t).dtypes)
+        assert (types["price"], types["special_price"], types["description"]) == ("decimal(12,4)", "decimal(12,4)", "string")
+    assert (types["cost"], types["tax_class_id"]) == ("decimal(12,4)", "int")
