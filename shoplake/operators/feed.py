@@ -231,7 +231,7 @@ def product_feed_by_store(
 
 
 def product_feed_literal(t: ShopTables, cfg: FeedConfig = FeedConfig(), sort: bool = True) -> DataFrame:
-    """The feed joined as the original shop script joins it.
+    """The feed joined as the shop's SQL script joins it.
 
     Names and descriptions are every row of the attribute, from any store, of
     any enabled product with exactly this product's SKU; weights of an enabled

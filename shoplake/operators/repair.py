@@ -86,7 +86,7 @@ ORDER_ZERO = (
     "row_total", "base_row_total", "row_invoiced", "base_row_invoiced", "row_weight", "is_entitlable",
 )
 
-# Value stored for missing rule ids by the original procedure: a lone apostrophe.
+# Value stored for missing rule ids by the shop's SQL procedure: a lone apostrophe.
 LITERAL_EMPTY_RULES = "'"
 
 
@@ -95,8 +95,8 @@ class RepairOptions:
     """How the repair compares SKUs and fills child values.
 
     ``folded`` compares SKUs ignoring case and trailing spaces, as the shop
-    database does by default. ``literal`` reproduces the original procedure's
-    child values: quote children typed like their parent and NULL rule ids
+    database does by default. ``literal`` reproduces the child values
+    of the shop's SQL procedure: quote children typed like their parent and NULL rule ids
     stored as a lone apostrophe.
     """
 

@@ -75,7 +75,7 @@ def attribute_sheet_literal(
     default_store: int = DEFAULT_STORE,
     entity_type_id: int = PRODUCT_ENTITY_TYPE,
 ) -> DataFrame:
-    """The sheet as the original shop query computes it, every column as text.
+    """The sheet as the shop's SQL query computes it, every column as text.
 
     The first code (the name) resolves normally. For each other code, a store
     row of that attribute makes the column show the store's *name* row value

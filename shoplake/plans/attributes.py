@@ -44,7 +44,7 @@ def attribute_sheet(
 def attribute_sheet_literal(
     spark: SparkSession, tables_dir: str, codes: Sequence[str] = SHEET_CODES, store_id: int = 1
 ) -> DataFrame:
-    """The attribute sheet as the original shop query computes it, all text."""
+    """The attribute sheet as the shop's SQL query computes it, all text."""
     return sheet.attribute_sheet_literal(ShopTables(spark, tables_dir), codes, store_id)
 
 

@@ -153,7 +153,7 @@ def product_feed_url_key(spark: SparkSession, tables_dir: str, cfg: FeedConfig =
 
 
 def product_feed_literal(spark: SparkSession, tables_dir: str, cfg: FeedConfig = FeedConfig()) -> DataFrame:
-    """The product feed joined as the original shop script joins it (names by SKU, weights by SKU number)."""
+    """The product feed joined as the shop's SQL script joins it (names by SKU, weights by SKU number)."""
     return feed_ops.product_feed_literal(ShopTables(spark, tables_dir), cfg)
 
 

@@ -112,7 +112,7 @@ def order_children(spark: SparkSession, tables_dir: str, repairs_root: str | Non
 
 
 def repair_line_items_literal(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
-    """New child lines with the original procedure's literal values, one row per child."""
+    """New child lines with the literal values of the shop's SQL procedure, one row per child."""
     t = line_tables(spark, tables_dir, repairs_root)
     options = RepairOptions(literal=True)
     audit = repair_cases(spark, tables_dir, repairs_root, options)
