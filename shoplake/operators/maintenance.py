@@ -28,6 +28,16 @@ RESERVED_ID_RULES = (
     ("customer_group", "customer_group_id", "customer_group_code", "NOT LOGGED IN"),
 )
 
+# The scope table that each referring column names a row of.
+SCOPE_REFERENCES = {
+    "store_id": "core_store",
+    "default_store_id": "core_store",
+    "group_id": "core_store_group",
+    "default_group_id": "core_store_group",
+    "website_id": "core_website",
+    "customer_group_id": "customer_group",
+}
+
 # Log and scratch tables emptied by the log purge, in order.
 LOG_TABLES = (
     "dataflow_batch_export",
@@ -120,6 +130,42 @@ def reserved_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def reset_scope_rows(rows: DataFrame, collation: str | None = DEFAULT_TEXT_COLLATION) -> DataFrame:
+    """The reserved-id reset on the rows of all scope tables in one (``table_name``, ``id``, ``label``).
+
+    If a table would hold two rows on id 0, the reset is refused and the rows stay as they are.
+    """
+    reserved = F.lit(False)
+    for table, _, _, value in RESERVED_ID_RULES:
+        reserved = reserved | ((F.col("table_name") == F.lit(table)) & text_equals("label", value, collation))
+    reset = update_where(rows, reserved, {"id": F.lit(0)})
+    refused = reset.where("id = 0").groupBy("table_name").count().where("count > 1")
+    return reset if refused.isEmpty() else rows
+
+
+def broken_references(df: DataFrame, scope_rows: DataFrame, table_name: Column) -> DataFrame:
+    """Ids in the referring columns of ``df`` that the scope tables lack, with the number of rows naming each.
+
+    Exact copies of a row count once; only rows with a missing id are compared for that.
+    """
+    out = None
+    for column, target in SCOPE_REFERENCES.items():
+        if column not in df.columns:
+            continue
+        ids = scope_rows.where(F.col("table_name") == F.lit(target)).select(F.col("id").alias(column)).distinct()
+        frame = (
+            df.where(F.col(column).isNotNull())
+            .join(ids, column, "left_anti")
+            .distinct()
+            .groupBy(
+                table_name.alias("table_name"), F.lit(column).alias("column_name"), F.col(column).cast("bigint").alias("missing_id")
+            )
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        out = frame if out is None else out.unionByName(frame)
+    return out
+
+
 def purge_counts(tables: Mapping[str, DataFrame], names: Sequence[str] = LOG_TABLES) -> DataFrame:
     """Rows each listed table holds, which its purge removes; tables not given are skipped."""
     out = None

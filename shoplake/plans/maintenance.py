@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.config import COUPON_RULE
 from shoplake.operators import maintenance as mt
 from shoplake.sources.sinks import COUPON_LABELS, export_report, write_tables
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import VALUE_TABLES, read_table
 
 
 def coupon_report(spark: SparkSession, tables_dir: str, rule_id: int = COUPON_RULE) -> DataFrame:
@@ -84,6 +84,30 @@ def publish_reserved_ids(changed: dict[str, DataFrame], out_dir: str) -> dict[st
     return write_tables(changed, out_dir)
 
 
+# Tables whose rows name a store, website or customer group.
+REFERRING_TABLES = (
+    "sales_flat_order",
+    "sales_flat_order_item",
+    "sales_flat_quote_item",
+    "core_url_rewrite",
+    "catalog_product_index_price",
+    *VALUE_TABLES.values(),
+)
+
+
+def broken_scope_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store, group, website and customer-group ids still in use that no longer exist after the reserved-id reset.
+
+    The scope tables' own references are checked too. The reset changes no
+    referring column, so rows naming a reserved row by its id from before it are listed.
+    """
+    scope_rows = mt.reset_scope_rows(read_table_any(spark, tables_dir, "scope_row").distinct())
+    out = mt.broken_references(scope_rows, scope_rows, F.col("table_name"))
+    for name in REFERRING_TABLES:
+        out = out.unionByName(mt.broken_references(read_table_any(spark, tables_dir, name), scope_rows, F.lit(name)))
+    return out
+
+
 def purge_log_tables(
     spark: SparkSession, tables_dir: str, names: Sequence[str] = mt.LOG_TABLES, out_dir: str | None = None
 ) -> DataFrame:

@@ -44,3 +44,17 @@ def test_purge_empties_listed_tables_and_keeps_schemas(spark, scratch):
     empty = mt.emptied(tables)
     assert "log_other" not in empty
     assert all(df.count() == 0 and df.columns == ["id", "note"] for df in empty.values())
+
+
+def test_missing_scope_ids_are_counted_and_a_clash_refuses_the_reset(spark):
+    rows = [("core_store", 4, "Admin "), ("core_store", 1, "en"), ("customer_group", 3, "General")]
+    scope = spark.createDataFrame(rows, "table_name STRING, id BIGINT, label STRING")
+    reset = mt.reset_scope_rows(scope)
+    # Row 10 comes twice; store 4 was the admin store before the reset, and group 9 never existed.
+    orders = spark.createDataFrame(
+        [(10, 4, 3), (10, 4, 3), (11, 4, 9), (12, 0, 3), (13, None, None)], "entity_id INT, store_id INT, customer_group_id INT"
+    )
+    got = mt.broken_references(orders, reset, F.lit("orders")).collect()
+    assert sorted(map(tuple, got)) == [("orders", "customer_group_id", 9, 1), ("orders", "store_id", 4, 2)]
+    clash = scope.union(spark.createDataFrame([("core_store", 0, "de")], scope.schema))
+    assert sorted(r.id for r in mt.reset_scope_rows(clash).collect()) == [0, 1, 3, 4]
