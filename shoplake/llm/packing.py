@@ -46,6 +46,7 @@ BATCH_BYTES = 2 << 20
 CACHED_WORDS = 800_000
 CACHED_PARTS = 100_000
 WORDS_AT_ONCE = 2_000
+BETWEEN_WORDS = "\0"
 
 
 class WordTokens:
@@ -71,12 +72,14 @@ class WordTokens:
     def _tokens(self, words: list[str]) -> tuple[np.ndarray, bytes]:
         """Number of tokens of each word, and all tokens: words are normalized and split as one text, then each distinct part goes to the model."""
         steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        joined = steps[0].normalize_str(" ".join(words)) if all(steps) else ""
-        ends = np.cumsum([len(w) + 1 for w in joined.split(" ")])
-        if len(ends) != len(words):
-            # A word holds white space beyond ASCII, or the tokenizer lacks a step.
+        # Normalizing can add or drop blanks in a word (a non-breaking space becomes one), so another character keeps the words apart.
+        normal = steps[0].normalize_str(BETWEEN_WORDS.join(words)).split(BETWEEN_WORDS) if all(steps) else []
+        if len(normal) != len(words):
+            # A word holds that character, the normalizer drops it, or the tokenizer lacks a step.
             ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
             return np.array([len(x) for x in ids]), b"".join([np.array(x, dtype=np.uint32).tobytes() for x in ids])
+        joined = " ".join(normal)
+        ends = np.cumsum([len(w) + 1 for w in normal])
         tokenize, parts = self.tokenizer.model.tokenize, self.parts
         if len(parts) > CACHED_PARTS:
             parts.clear()
