@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.row_ids import ROW, with_row_ids, without_rows
 from shoplake.sources.scratch import materialize
 
 BLANK = r"[\\x20\\x09-\\x0D]"
@@ -199,35 +200,44 @@ def learn_rules(
     return found
 
 
-def judge(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", cuts: int = 6) -> DataFrame:
+def judge(
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    key: str = "doc_id",
+    text: str = "text",
+    cuts: int = 6,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Statistics and verdict of every document.
 
     ``labels`` has 1 (good) or 0 (bad) in ``label`` for some keys. ``rule`` is
     the number of the learned rule that rejects the document, if any.
     ``base_failed`` marks texts of fewer than 50 words, and those with more
     than half of their words in repeated three-word windows. ``kept`` is false
-    for either. Without labels, only the base test decides.
+    for either. Without labels, only the base test decides. The columns
+    ``keep`` of ``documents`` stay beside the key.
     """
     # The statistics are written once: a filter on the result would otherwise repeat their expressions.
-    measured = materialize(text_statistics(documents, text, keep=(key,)))
+    measured = materialize(text_statistics(documents, text, keep=(key, *keep)))
     known = labels.groupBy(key).agg(F.min(label).alias("_label"))
     thresholds, counts = labelled_counts(measured.join(known, key), "_label", key, cuts)
-    return apply_rules(measured, learn_rules(thresholds, counts), key)
+    return apply_rules(measured, learn_rules(thresholds, counts), key, keep)
 
 
-def apply_rules(measured: DataFrame, rules: list[Rule], key: str = "doc_id") -> DataFrame:
+def apply_rules(measured: DataFrame, rules: list[Rule], key: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Verdicts for measured documents: see ``judge``."""
+    kept = [f"`{c}`" for c in (key, *keep)]
     decided = measured.selectExpr(
-        f"`{key}`",
+        *kept,
         *STATISTICS,
         "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed",
         f"{case_expression(rules)} AS rule",
     )
-    return decided.selectExpr(f"`{key}`", *STATISTICS, "base_failed", "NOT base_failed AND rule IS NULL AS kept", "rule")
+    return decided.selectExpr(*kept, *STATISTICS, "base_failed", "NOT base_failed AND rule IS NULL AS kept", "rule")
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns; copies of a row share its verdict."""
-    verdicts = judge(documents, labels, key=key, text=text)
-    rejected = verdicts.where("NOT kept").select(F.col(key).alias("_key")).distinct()
-    return documents.join(rejected, documents[key].eqNullSafe(rejected["_key"]), "left_anti")
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns; rows that share an id are judged apart."""
+    rows = with_row_ids(documents, key)
+    return without_rows(rows, judge(rows, labels, key=key, text=text, keep=(ROW,)).where("NOT kept"))

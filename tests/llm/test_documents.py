@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from shoplake.llm.decontamination import build_index, contamination, find_matches
+from shoplake.llm.decontamination import build_index, contamination, drop_contaminated, find_matches
 from shoplake.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from shoplake.llm.quality_rules import STATISTICS, judge, text_statistics
+from shoplake.llm.quality_rules import STATISTICS, judge, keep_good, text_statistics
 from shoplake.llm.repeated_passages import remove_repeats
 from shoplake.llm.sharding import assign_shards
 
@@ -67,6 +67,17 @@ def test_rules_are_learned_from_labels(spark):
     assert all(r.kept != r.base_failed for r in judge(docs, labels.limit(0)).collect())
 
 
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    clean = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    rows = [(1, clean[0]), (1, "too short"), (None, clean[1]), (None, "too short"), (None, None), (2, clean[2]), (2, clean[2]), (3, clean[3])]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = keep_good(documents, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert kept.columns == documents.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(r for r in rows if len(r[1] or "") > 9)
+    items = spark.createDataFrame([(1, "too short")], "item_id int, text string")
+    assert Counter(map(tuple, drop_contaminated(documents, items).collect())) == Counter(r for r in rows if r[1] != "too short")
+
+
 def test_near_duplicates(documents, rows):
     sets = {}
     for i, text in rows:
