@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import components
+from shoplake.llm.row_ids import ROW, with_row_ids, without_rows
 from shoplake.llm.words import FOLDED_WORDS, batches_by_size, sequence_codes, word_codes
 from shoplake.sources.scratch import materialize
 
@@ -233,6 +234,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``documents`` that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(documents, key, text).where("NOT kept").select(F.col(key).alias("_dropped")).distinct()
-    return documents.join(dropped, documents[key] == dropped["_dropped"], "left_anti")
+    """One row of each group of near-duplicates, with all its columns: the one with the smallest key.
+
+    Rows are grouped by their texts alone, also if they share a key or have none.
+    """
+    rows = with_row_ids(documents, key)
+    return without_rows(rows, near_duplicates(rows, ROW, text).where("NOT kept"))

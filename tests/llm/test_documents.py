@@ -96,6 +96,13 @@ def test_near_duplicates(documents, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if component[i] == i}
 
 
+def test_copies_that_share_an_id_are_kept_once(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(5, a), (5, a), (5, b), (None, b), (7, a + " end"), (None, c), (None, c), (None, None), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, a), (5, b), (None, c), (None, None), (None, None)])
+
+
 def test_repeated_passages(documents, rows):
     words = {i: re.findall(BLANK_WORDS, t or "") for i, t in rows}
     owner = {}
