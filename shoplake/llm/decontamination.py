@@ -67,14 +67,14 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 class Phrases:
     """The words of some test items, and where each phrase starts in them."""
 
-    items: list[str]
+    items: list[str | None]
     codes: np.ndarray
     start: np.ndarray
     words: np.ndarray
     item: np.ndarray
 
     @staticmethod
-    def of(items: list[str], texts: list[str], length: int) -> Phrases:
+    def of(items: list[str | None], texts: list[str], length: int) -> Phrases:
         codes, first = word_codes(pa.array(texts, pa.string()), ALNUM_WORDS)
         sizes = np.diff(first)
         phrases = np.where(sizes > 0, np.maximum(sizes - length + 1, 1), 0)
@@ -159,9 +159,10 @@ def find_matches(
     """``id``, ``n_words`` and ``matches`` of every indexed document.
 
     A match has the ``item``, the word where it starts and its number of words.
+    Items without an id are searched too; ``item`` is NULL in their matches.
     """
     tests = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")).where(
-        "item IS NOT NULL AND text IS NOT NULL"
+        "text IS NOT NULL"
     )
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, -(-size // ITEM_BYTES))
@@ -179,13 +180,16 @@ def find_matches(
 
 
 def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_words``, ``n_hit`` words inside a match, the ``items`` that match, and ``contaminated``."""
+    """``key``, ``n_words``, ``n_hit`` words inside a match, the ``items`` that match, and ``contaminated``.
+
+    Items without an id count in ``n_hit`` and ``contaminated``, but ``items`` can't name them.
+    """
     hit = "size(array_distinct(flatten(transform(matches, m -> sequence(m.start, m.start + m.words - 1)))))"
     return find_matches(build_index(documents, key, text), items).selectExpr(
         f"id AS `{key}`",
         "n_words",
         f"bigint({hit}) AS n_hit",
-        "array_sort(array_distinct(transform(matches, m -> m.item))) AS items",
+        "array_sort(array_distinct(array_compact(transform(matches, m -> m.item)))) AS items",
         "size(matches) > 0 AS contaminated",
     )
 

@@ -120,12 +120,14 @@ def test_repeated_passages(documents, rows):
 
 def test_benchmark_phrases(spark, documents, rows):
     passage = made_up_rows()[1].split()
-    items = spark.createDataFrame([(1, " ".join(passage[:15]).upper()), (2, "nowhere to be found"), (3, "one two"), (4, None), (5, "")], "item_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(passage[:15]).upper()), (2, "nowhere to be found"), (3, "one two"), (4, None), (5, ""), (None, "a b c a b c")], "item_id int, text string")
     found = {r.doc_id: r for r in contamination(documents, items).collect()}
     assert len(found) == len(rows)
     assert {i for i, r in found.items() if "1" in r["items"]} == {5, 6, 14}
     assert {i for i, r in found.items() if "3" in r["items"]} == {11}
     assert all(r.contaminated == (r.n_hit > 0) for r in found.values())
+    # The item without an id is found, but not named.
+    assert (found[13].n_hit, found[13]["items"], found[13].contaminated) == (81, [], True)
 
 
 def test_proximity_matches(spark):
