@@ -42,8 +42,8 @@ THRESHOLD = 75
 BLOCK_SHINGLES = 1_000_000
 #: Text bytes handled at a time inside a task.
 BATCH_BYTES = 4 << 20
-#: Standard deviations by which an estimate may miss the threshold and still be verified.
-MARGIN = 4.0
+#: Standard deviations by which an estimate may miss the threshold and still be verified: a true pair is lost with a chance of 2e-6.
+MARGIN = 5.0
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:

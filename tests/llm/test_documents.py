@@ -1,5 +1,6 @@
 """Document operators against brute force, on rows made up here: copies, edits, quotes, odd and empty texts."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import pytest
 
 from shoplake.llm.decontamination import build_index, contamination, drop_contaminated, find_matches
-from shoplake.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from shoplake.llm.near_duplicates import MARGIN, SKETCH_SIZE, THRESHOLD, drop_near_duplicates, near_duplicates
 from shoplake.llm.quality_rules import STATISTICS, judge, keep_good, text_statistics
 from shoplake.llm.repeated_passages import remove_repeats
 from shoplake.llm.sharding import assign_shards
@@ -96,6 +97,13 @@ def test_near_duplicates(documents, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if component[i] == i}
 
 
+def test_estimates_seldom_reject_a_true_pair():
+    # Of a large document and three quarters of it, the shared values of a sketch are binomially distributed.
+    share, n = THRESHOLD / 100, SKETCH_SIZE
+    least = n * share - MARGIN * math.sqrt(n * share * (1 - share))
+    assert sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(math.ceil(least))) < 5e-6
+
+
 def test_copies_that_share_an_id_are_kept_once(spark):
     a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
     rows = [(5, a), (5, a), (5, b), (None, b), (7, a + " end"), (None, c), (None, c), (None, None), (None, None)]
