@@ -53,12 +53,18 @@ class WordTokens:
     """Tokens of many texts, each distinct word tokenized once.
 
     Right for tokenizers that never join text across white space, as those that
-    drop it. Control strings such as ``<|endoftext|>`` are ordinary text.
+    drop it. Control strings such as ``<|endoftext|>`` have the one token that
+    the tokenizer gives them, or with ``control_as_text`` those of ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, control_as_text: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = control_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content for token in added if not (token.special and control_as_text)]
+        if self.tokenizer.normalizer:
+            # Some are looked for in the normalized text.
+            self.added += [self.tokenizer.normalizer.normalize_str(content) for content in self.added]
         self.parts: dict[str, bytes] = {}
         self._forget()
 
@@ -73,9 +79,11 @@ class WordTokens:
         """Number of tokens of each word, and all tokens: words are normalized and split as one text, then each distinct part goes to the model."""
         steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         # Normalizing can add or drop blanks in a word (a non-breaking space becomes one), so another character keeps the words apart.
-        normal = steps[0].normalize_str(BETWEEN_WORDS.join(words)).split(BETWEEN_WORDS) if all(steps) else []
-        if len(normal) != len(words):
-            # A word holds that character, the normalizer drops it, or the tokenizer lacks a step.
+        written = BETWEEN_WORDS.join(words)
+        normalized = steps[0].normalize_str(written) if all(steps) else ""
+        normal = normalized.split(BETWEEN_WORDS)
+        if not all(steps) or len(normal) != len(words) or any(x in written or x in normalized for x in self.added):
+            # The tokenizer lacks a step, a word holds that character or the normalizer drops it, or a word holds an added token.
             ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
             return np.array([len(x) for x in ids]), b"".join([np.array(x, dtype=np.uint32).tobytes() for x in ids])
         joined = " ".join(normal)
@@ -124,9 +132,9 @@ class WordTokens:
 
 
 @functools.lru_cache(maxsize=1)
-def word_tokens(definition: str) -> WordTokens:
+def word_tokens(definition: str, control_as_text: bool) -> WordTokens:
     """The tokenizer of this process, which keeps its words from task to task."""
-    return WordTokens(definition)
+    return WordTokens(definition, control_as_text)
 
 
 @dataclass(order=True)
@@ -228,9 +236,9 @@ class Packer:
 COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, context int, step_group bigint"
 
 
-def _packed(definition: str, tiers: tuple[int, ...]) -> Callable:
+def _packed(definition: str, tiers: tuple[int, ...], control_as_text: bool) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = word_tokens(definition), Packer(tiers)
+        words, packer = word_tokens(definition, control_as_text), Packer(tiers)
         first = TaskContext.get().partitionId() << 32
         sequences, in_tier = 0, dict.fromkeys([1 << i for i in range(tiers[-1].bit_length())], 0)
 
@@ -273,7 +281,12 @@ def _packed(definition: str, tiers: tuple[int, ...]) -> Callable:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", tiers: tuple[int, ...] = TIERS
+    documents: DataFrame,
+    tokenizer: str,
+    key: str = "doc_id",
+    text: str = "text",
+    tiers: tuple[int, ...] = TIERS,
+    control_as_text: bool = False,
 ) -> DataFrame:
     """A row for each piece of a document, with its place in a sequence.
 
@@ -281,6 +294,8 @@ def pack_documents(
     ``tiers`` are increasing powers of two. ``ids`` holds the piece's tokens as
     little-endian unsigned 32-bit numbers, ``start`` its first token in the
     document, ``offset`` in the sequence, and ``context`` the sequence's length.
+    With ``control_as_text``, strings such as ``<|endoftext|>`` inside a text
+    are tokenized as ordinary text, so that no document can hold a control token.
     """
     if list(tiers) != sorted(set(tiers)) or any(t & (t - 1) for t in tiers):
         raise ValueError("tiers must be increasing powers of two")
@@ -288,4 +303,4 @@ def pack_documents(
         definition = file.read()
     rows = documents.select(F.col(key), F.col(text).cast("string"))
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(_packed(definition, tuple(tiers)), f"id {kind}, {COLUMNS}").withColumnRenamed("id", key)
+    return rows.mapInArrow(_packed(definition, tuple(tiers), control_as_text), f"id {kind}, {COLUMNS}").withColumnRenamed("id", key)

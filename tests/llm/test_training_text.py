@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm.chat_windows import chat_windows, read_back
@@ -15,13 +16,14 @@ from shoplake.llm.quality_classifier import score_quality
 from shoplake.llm.toxicity import learn_severity, score_severity
 
 
-def test_packed_tokens_are_those_of_the_documents(spark):
+@pytest.mark.parametrize("control_as_text", [False, True])
+def test_packed_tokens_are_those_of_the_documents(spark, control_as_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [None, "", "Don't STOP", "日本語 テスト　全角 é é", "<|endoftext|> a", "word " * 3000, *[f"text {i} " * i for i in range(60)]]
+    texts = [None, "", "Don't STOP", "日本語 テスト　全角 é é", "<|endoftext|> a", "b<|endoftext|>C <|ENDOFTEXT|>", "word " * 3000, *[f"text {i} " * i for i in range(60)]]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    pieces = pack_documents(documents, path).collect()
+    pieces = pack_documents(documents, path, control_as_text=control_as_text).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = control_as_text
     tokens, sequences = defaultdict(list), defaultdict(list)
     for p in sorted(pieces, key=lambda p: p.start):
         assert p.start == len(tokens[p.doc_id])
