@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.chat_windows import chat_windows, read_back
 from shoplake.llm.decontamination import contamination
+from shoplake.llm.frequent_lines import drop_frequent_lines
 from shoplake.llm.host_reputation import UrlRule, filter_urls, with_address
 from shoplake.llm.near_duplicates import near_duplicates
 from shoplake.llm.packing import pack_documents
@@ -110,3 +111,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     packed = pack_documents(read(spark, tables_dir, "documents"), tokenizer_path())
     return packed.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step_group")
+
+
+def documents_without_frequent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that ten or more documents share, dropped from every document, and a checksum of what is left."""
+    cleaned = drop_frequent_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -10,20 +10,29 @@ from shoplake.sources.scratch import materialize
 ROW = "_row"
 
 
-def with_row_ids(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with a column ``_row`` that no two rows share; it grows with ``key``, NULL last.
+def free_name(documents: DataFrame, wanted: str) -> str:
+    """``wanted`` behind as many underscores as it takes to name no column of ``documents``."""
+    taken = {column.lower() for column in documents.columns}
+    name = f"_{wanted}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_row_ids(documents: DataFrame, key: str, row: str = ROW) -> DataFrame:
+    """``documents`` with a column ``row`` that no two rows share; it grows with ``key``, NULL last.
 
     Keys that are all different serve as they are. Otherwise the rows are
     numbered and written once, as a second reading could number them differently.
     """
     repeated = documents.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
     if repeated.isEmpty():
-        return documents.withColumn(ROW, F.col(key))
+        return documents.withColumn(row, F.col(key))
     # Rows of one key are put in random order, so that a frequent key is sorted by several tasks.
     ordered = documents.orderBy(F.col(key).asc_nulls_last(), F.rand())
-    return materialize(ordered.withColumn(ROW, F.monotonically_increasing_id()))
+    return materialize(ordered.withColumn(row, F.monotonically_increasing_id()))
 
 
-def without_rows(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose ``_row`` is in ``dropped``, and without that column."""
-    return documents.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+def without_rows(documents: DataFrame, dropped: DataFrame, row: str = ROW) -> DataFrame:
+    """``documents`` without the rows whose ``row`` is in ``dropped``, and without that column."""
+    return documents.join(dropped.select(row), row, "left_anti").drop(row)
