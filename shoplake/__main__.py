@@ -9,8 +9,9 @@
 Jobs are the public functions of ``shoplake.plans`` that take
 ``(spark, tables_dir)``. The feed, the attribute sheet and the coupon report
 are written with their display labels; other results keep their column names.
-``publish_repair`` repairs all orders, or those numbered in ``--orders``, and
-publishes a new run under the repairs root given as ``--out`` (see
+``publish_repair`` repairs all orders, or those numbered in ``--orders`` (typed
+as people type them; ambiguous and unknown numbers are printed), and publishes
+a new run under the repairs root given as ``--out`` (see
 ``shoplake.sources.line_store``). Line jobs given that root as ``--repairs``
 read the repaired tables. Jobs that change tables (``reset_reserved_ids``,
 ``purge_log_tables``) write the changed tables into the output folder, and
@@ -25,11 +26,14 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from shoplake.operators.order_numbers import FOUND, find_orders
 from shoplake.plans import attributes, catalog, lines, maintenance
 from shoplake.sources.line_store import publish_repair
 from shoplake.sources.sinks import export_report, write_attribute_sheet, write_feed, write_feed_by_store
+from shoplake.sources.tables import read_table
 
 MODULES = (attributes, catalog, lines, maintenance)
 
@@ -90,8 +94,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--orders belongs to publish_repair")
     spark = SparkSession.builder.appName(f"shoplake-{args.job}").getOrCreate()
     if args.job == PUBLISH_REPAIR:
-        numbers = args.orders and [int(n) if n.isdecimal() else n for n in args.orders]
-        run = publish_repair(spark, args.tables, args.out, order_numbers=numbers)
+        orders = None
+        if args.orders:
+            typed = spark.createDataFrame([(n,) for n in args.orders], "number string")
+            found = find_orders(read_table(spark, args.tables, "sales_flat_order"), typed)
+            for row in found.where(F.col("status") != FOUND).collect():
+                print(f"{row.number}: {row.status}, not repaired")
+            orders = found.where(F.col("status") == FOUND)
+        run = publish_repair(spark, args.tables, args.out, orders=orders)
         print(f"published {run.path}: {run.quote_children} cart and {run.order_children} order child lines")
         return
     options, out = {}, args.out

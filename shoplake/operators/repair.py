@@ -105,9 +105,12 @@ class RepairOptions:
     name_attribute: int = NAME_ATTRIBUTE
 
 
-def _max_id(lines: DataFrame) -> Column:
-    """Highest existing ``item_id`` of a line table (0 if empty), as a scalar subquery."""
-    return F.coalesce(lines.select(F.max("item_id")).scalar(), F.lit(0)).cast("bigint")
+def _max_id(lines: DataFrame, retired: DataFrame | None) -> Column:
+    """Highest ``item_id`` that a line table has or had (0 if empty), as a scalar subquery."""
+    ids = lines.select("item_id")
+    if retired is not None:
+        ids = ids.unionByName(retired.select("item_id"))
+    return F.coalesce(ids.select(F.max("item_id")).scalar(), F.lit(0)).cast("bigint")
 
 
 def repair_audit(
@@ -118,6 +121,7 @@ def repair_audit(
     options: RepairOptions = RepairOptions(),
     orders: DataFrame | None = None,
     stored: tuple[DataFrame, DataFrame] | None = None,
+    retired: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """One audit row per repair case, with the new ids of the children it creates.
 
@@ -127,7 +131,8 @@ def repair_audit(
     orders; by default every order is repaired. Where the given lines already
     hold the children of earlier repairs, ``stored`` names the cart and order
     lines without them: each order's quote is found from those, so a repaired
-    order keeps its quote and a repeated repair adds nothing. Runs jobs that
+    order keeps its quote and a repeated repair adds nothing. ``retired`` holds
+    cart and order lines that were taken out again; their ids stay used. Runs jobs that
     checkpoint the intermediates; the returned DataFrame is lazy.
     """
 
@@ -169,8 +174,8 @@ def repair_audit(
             F.col("type_id").alias("product_type"),
             F.col("name").alias("product_name"),
             # Highest existing ids, taken once here so later branches read them from the checkpoint.
-            _max_id(quote_lines).alias("quote_start"),
-            _max_id(order_lines).alias("order_start"),
+            _max_id(quote_lines, retired and retired[0]).alias("quote_start"),
+            _max_id(order_lines, retired and retired[1]).alias("order_start"),
         )
     )
 

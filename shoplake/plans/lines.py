@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import lines as ln
+from shoplake.operators.order_numbers import FOUND, find_orders
 from shoplake.operators.repair import (
     AUDIT_COLUMNS,
     RepairOptions,
@@ -27,6 +28,7 @@ from shoplake.sources.tables import ShopTables
 
 QUOTES = "sales_flat_quote_item"
 ORDERS = "sales_flat_order_item"
+HEADERS = "sales_flat_order"
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
@@ -99,6 +101,18 @@ def repair_line_items_folded(spark: SparkSession, tables_dir: str, repairs_root:
     return repair_cases(spark, tables_dir, repairs_root, RepairOptions(folded=True)).select(*AUDIT_COLUMNS)
 
 
+def reported_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order behind each order number that people reported for line repair, however they typed it."""
+    headers = ShopTables(spark, tables_dir)[HEADERS]
+    return find_orders(headers, headers.select("reported_number"))
+
+
+def repair_orders_by_number(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
+    """Repair audit of the orders that people reported by number; ambiguous and unknown numbers repair nothing."""
+    orders = reported_orders(spark, tables_dir).where(F.col("status") == FOUND).select("order_id").distinct()
+    return repair_cases(spark, tables_dir, repairs_root, orders=orders).select(*AUDIT_COLUMNS)
+
+
 def quote_children(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """The child cart lines the repair adds."""
     t = line_tables(spark, tables_dir, repairs_root)
