@@ -9,6 +9,8 @@ place.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,19 +132,72 @@ def reserved_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _reserved(collation: str | None) -> Column:
+    """Whether a row of all scope tables in one is a reserved one."""
+    reserved = F.lit(False)
+    for table, _, _, value in RESERVED_ID_RULES:
+        reserved = reserved | ((F.col("table_name") == F.lit(table)) & text_equals("label", value, collation))
+    return reserved
+
+
 def reset_scope_rows(rows: DataFrame, collation: str | None = DEFAULT_TEXT_COLLATION) -> DataFrame:
     """The reserved-id reset on the rows of all scope tables in one (``table_name``, ``id``, ``label``).
 
     If a table would hold two rows on id 0, the reset is refused and the rows stay as they are.
     """
-    reserved = F.lit(False)
-    for table, _, _, value in RESERVED_ID_RULES:
-        reserved = reserved | ((F.col("table_name") == F.lit(table)) & text_equals("label", value, collation))
-    reset = update_where(rows, reserved, {"id": F.lit(0)})
+    reset = update_where(rows, _reserved(collation), {"id": F.lit(0)})
     refused = reset.where("id = 0").groupBy("table_name").count().where("count > 1")
     return reset if refused.isEmpty() else rows
 
 
+def moved_ids(rows: DataFrame, collation: str | None = DEFAULT_TEXT_COLLATION) -> dict[str, int]:
+    """The id that each reserved row had before the reset, by its scope table; empty if the reset is refused.
+
+    Rows already on id 0 aren't listed. At most one id for each scope table reaches the driver.
+    """
+    rows = rows.select("table_name", "id", "label").distinct()
+    counts = rows.groupBy("table_name").agg(
+        F.count_if(_reserved(collation) | (F.col("id") == 0)).alias("zero_rows"), F.max(F.when(_reserved(collation), F.col("id"))).alias("old_id")
+    )
+    found = counts.where("zero_rows > 0").collect()
+    if any(r.zero_rows > 1 for r in found):
+        return {}
+    return {r.table_name: r.old_id for r in found if r.old_id}
+
+
+def _references(df: DataFrame, moved: Mapping[str, int]) -> dict[str, int]:
+    """The referring columns of ``df`` that may name a moved row, with its old id."""
+    return {column: moved[target] for column, target in SCOPE_REFERENCES.items() if column in df.columns and target in moved}
+
+
+def carry_ids(df: DataFrame, moved: Mapping[str, int]) -> DataFrame:
+    """``df`` with 0 wherever a referring column names a moved row by its old id (see ``moved_ids``)."""
+    changes = {
+        column: F.when(F.col(column) == old, F.lit(0)).otherwise(F.col(column)).cast(df.schema[column].dataType)
+        for column, old in _references(df, moved).items()
+    }
+    return df.withColumns(changes) if changes else df
+
+
+def carried_references(df: DataFrame, moved: Mapping[str, int], table_name: Column) -> DataFrame:
+    """Changed references of each referring column: ``table_name``, ``column_name``, ``old_id`` and ``rows``.
+
+    Exact copies of a row count once; only rows with a changed reference are compared for that.
+    """
+    found = _references(df, moved)
+    named = {column: F.coalesce(F.col(column) == old, F.lit(False)) for column, old in found.items()}
+    changed = df.where(reduce(or_, named.values(), F.lit(False))).distinct()
+    counts = changed.groupBy(table_name.alias("table_name")).agg(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.lit(old).cast("bigint").alias("old_id"), F.count_if(named[c]).alias("rows"))
+                for c, old in found.items()
+            ]
+        ).cast("array<struct<column_name: string, old_id: bigint, rows: bigint>>").alias("columns")
+    )
+    return counts.select("table_name", F.inline("columns")).where("rows > 0")
+
+
 def broken_references(df: DataFrame, scope_rows: DataFrame, table_name: Column) -> DataFrame:
     """Ids in the referring columns of ``df`` that the scope tables lack, with the number of rows naming each.
 

@@ -6,6 +6,7 @@ folder; the input tables are never changed in place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from shoplake.config import COUPON_RULE
 from shoplake.operators import maintenance as mt
+from shoplake.sources.publication import publish_version, write_version
+from shoplake.sources.scratch import shared_folder
 from shoplake.sources.sinks import COUPON_LABELS, export_report, write_tables
 from shoplake.sources.tables import VALUE_TABLES, read_table
 
@@ -75,15 +78,20 @@ def reset_reserved_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
     return mt.reserved_rows(changed)
 
 
-def publish_reserved_ids(changed: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write reset scope tables after checking each has at most one row on id 0."""
+def publish_reserved_ids(changed: dict[str, DataFrame], out_dir: str) -> str:
+    """Publish reset scope tables together, after checking each has at most one row on id 0."""
     conflicts = mt.zero_key_conflicts(changed).collect()
     if conflicts:
         detail = ", ".join(f"{r.table_name} ({r.zero_rows} rows)" for r in conflicts)
         raise ValueError(f"reset would put several rows on id 0: {detail}")
-    return write_tables(changed, out_dir)
+    spark = next(iter(changed.values())).sparkSession
+    return write_version(spark, changed, out_dir)
 
 
+# The rows of all scope tables, and of all log tables, in one table each.
+SCOPE_ROWS = "scope_row"
+LOG_ROWS = "log_row"
+
 # Tables whose rows name a store, website or customer group.
 REFERRING_TABLES = (
     "sales_flat_order",
@@ -101,13 +109,35 @@ def broken_scope_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     The scope tables' own references are checked too. The reset changes no
     referring column, so rows naming a reserved row by its id from before it are listed.
     """
-    scope_rows = mt.reset_scope_rows(read_table_any(spark, tables_dir, "scope_row").distinct())
+    scope_rows = mt.reset_scope_rows(read_table_any(spark, tables_dir, SCOPE_ROWS).distinct())
     out = mt.broken_references(scope_rows, scope_rows, F.col("table_name"))
     for name in REFERRING_TABLES:
         out = out.unionByName(mt.broken_references(read_table_any(spark, tables_dir, name), scope_rows, F.lit(name)))
     return out
 
 
+def carry_reset_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Finish the reserved-id reset: rows that name a reserved row by its id from before get its new id 0.
+
+    Publishes all referring tables and the scope rows as one version under
+    ``out_dir`` (by default a new folder beside the session's checkpoints), so
+    readers see all of them changed or none (``shoplake.sources.publication``).
+    Returns the number of changed rows for each table and referring column. If
+    the reset is refused, or done already, nothing is written.
+    """
+    scope = read_table_any(spark, tables_dir, SCOPE_ROWS)
+    moved = mt.moved_ids(scope)
+    tables = {name: read_table_any(spark, tables_dir, name) for name in (*REFERRING_TABLES, LOG_ROWS)}
+    changes = mt.carried_references(scope, moved, F.col("table_name"))
+    for name, df in tables.items():
+        changes = changes.unionByName(mt.carried_references(df, moved, F.col("table_name") if name == LOG_ROWS else F.lit(name)))
+    if moved:
+        carried = {name: mt.carry_ids(df, moved) for name, df in tables.items()}
+        carried[SCOPE_ROWS] = mt.carry_ids(mt.reset_scope_rows(scope), moved)
+        publish_version(spark, carried, out_dir or f"{shared_folder(spark)}/carried-{uuid.uuid4()}")
+    return changes
+
+
 def purge_log_tables(
     spark: SparkSession, tables_dir: str, names: Sequence[str] = mt.LOG_TABLES, out_dir: str | None = None
 ) -> DataFrame:
