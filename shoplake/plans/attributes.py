@@ -8,6 +8,7 @@ products without defaults, and SKUs that collide.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 from shoplake.config import DEFAULT_STORE, PRODUCT_ENTITY_TYPE, SHEET_CODES
 from shoplake.functions import fold_sku
 from shoplake.operators import eav, sheet
+from shoplake.sources.by_product import store_by_product, tables_by_product
+from shoplake.sources.scratch import shared_folder
 from shoplake.sources.tables import VALUE_TABLES, ShopTables
 
+# Tables that the attribute sheet reads for each product.
+SHEET_TABLES = ("catalog_product_entity", *VALUE_TABLES.values())
+
 
 def attribute_ids(
     spark: SparkSession,
@@ -41,6 +47,18 @@ def attribute_sheet(
     return sheet.attribute_sheet(ShopTables(spark, tables_dir), codes, store_id)
 
 
+def attribute_sheet_by_product(spark: SparkSession, tables_dir: str, buckets: int = 8, root: str | None = None) -> DataFrame:
+    """The attribute sheet over tables stored by product, which it joins without a shuffle.
+
+    ``root`` is a folder that ``shoplake.sources.by_product`` wrote before; without
+    one, the tables are stored in a new folder beside the session's checkpoints first.
+    """
+    if root is None:
+        root = f"{shared_folder(spark)}/by-product-{uuid.uuid4()}"
+        store_by_product(spark, tables_dir, root, buckets, SHEET_TABLES)
+    return sheet.attribute_sheet(tables_by_product(spark, root))
+
+
 def attribute_sheet_literal(
     spark: SparkSession, tables_dir: str, codes: Sequence[str] = SHEET_CODES, store_id: int = 1
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from shoplake.operators.repair import (
     order_children as build_order_children,
     quote_children as build_quote_children,
 )
+from shoplake.operators.sku_search import suggest_skus as nearest_skus
 from shoplake.sources.line_store import line_tables, repair_cases
 from shoplake.sources.scratch import materialize
 from shoplake.sources.tables import ShopTables
@@ -256,6 +257,12 @@ def unknown_line_skus(spark: SparkSession, tables_dir: str, repairs_root: str |
     return out
 
 
+def suggest_skus(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
+    """For every line SKU that no product has, the catalog SKUs it was most likely meant to be."""
+    t = line_tables(spark, tables_dir, repairs_root)
+    return nearest_skus(t[QUOTES].select("sku").unionByName(t[ORDERS].select("sku")), t["catalog_product_entity"])
+
+
 def quote_link_mismatches(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Order lines whose SKU differs from the SKU of the cart line they came from."""
     t = line_tables(spark, tables_dir, repairs_root)

@@ -40,12 +40,17 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return newest.path
 
 
+def mark_version(spark: SparkSession, path: str) -> None:
+    """Make what was written into the folder ``path`` visible, as the newest version beside it."""
+    number = (_versions(spark, path.rpartition("/")[0]).agg(F.max("version")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, path)], MARKER).coalesce(1).write.mode("errorifexists").json(f"{path}/{COMMIT}")
+
+
 def write_version(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> str:
     """Write all ``tables`` into the new folder ``path`` and make them visible together; return the folder."""
     path = path.rstrip("/")
     write_tables(tables, path)
-    number = (_versions(spark, path.rpartition("/")[0]).agg(F.max("version")).first()[0] or 0) + 1
-    spark.createDataFrame([(number, path)], MARKER).coalesce(1).write.mode("errorifexists").json(f"{path}/{COMMIT}")
+    mark_version(spark, path)
     return path
 
 
