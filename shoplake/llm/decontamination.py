@@ -6,7 +6,9 @@ built and searched independently, so a word that is in every document is just a
 longer list in each segment, and the index can be kept for further test sets.
 
 ``find_matches`` looks up phrases: every run of ``length`` words of a test item
-(a shorter item is one phrase). In each segment a phrase starts from the list of
+(a shorter item is one phrase). Equal phrases are searched once, and where an item
+matches over and over, as in tables of equal numbers, its overlapping matches are
+one range of words. In each segment a phrase starts from the list of
 its rarest word. The other lists, again from the rarest, are shifted by the
 word's offset in the phrase and intersected with what is left. With ``slop``,
 a word may stand that many places away from its offset: a proximity match.
@@ -33,6 +35,8 @@ from shoplake.sources.scratch import materialize
 
 PHRASE_WORDS = 10
 SEGMENT_BYTES = 4 << 20
+#: Postings of phrases' rarest words that are intersected at once.
+POSTINGS_AT_ONCE = 1 << 21
 #: Test text that is sent to the tasks at once; a larger test set is searched in several passes.
 ITEM_BYTES = 4 << 20
 
@@ -65,22 +69,28 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 
 @dataclass(frozen=True)
 class Phrases:
-    """The words of some test items, and where each phrase starts in them."""
+    """The different phrases of some test items: where each stands in ``codes``, and the ``items`` that hold it."""
 
-    items: list[str | None]
+    names: list[str | None]
     codes: np.ndarray
     start: np.ndarray
     words: np.ndarray
-    item: np.ndarray
+    items: np.ndarray
+    first_item: np.ndarray
 
     @staticmethod
-    def of(items: list[str | None], texts: list[str], length: int) -> Phrases:
+    def of(names: list[str | None], texts: list[str], length: int) -> Phrases:
         codes, first = word_codes(pa.array(texts, pa.string()), ALNUM_WORDS)
         sizes = np.diff(first)
         phrases = np.where(sizes > 0, np.maximum(sizes - length + 1, 1), 0)
-        item = np.repeat(np.arange(len(items)), phrases)
-        nth = np.arange(len(item)) - np.repeat(np.cumsum(phrases) - phrases, phrases)
-        return Phrases(items, codes, first[item] + nth, np.minimum(sizes, length)[item], item)
+        item = np.repeat(np.arange(len(names)), phrases)
+        start = first[item] + np.arange(len(item)) - np.repeat(np.cumsum(phrases) - phrases, phrases)
+        words = np.minimum(sizes, length)[item]
+        at = np.minimum(start[:, None] + np.arange(length), max(len(codes) - 1, 0))
+        spelled = np.where(np.arange(length) < words[:, None], codes[at] if len(codes) else 0, 0)
+        _, one, which = np.unique(np.column_stack([spelled, words.astype(np.uint64)]), axis=0, return_index=True, return_inverse=True)
+        held = np.unique(np.stack([which.ravel(), item], axis=1), axis=0)
+        return Phrases(names, codes, start[one], words[one], held[:, 1], np.searchsorted(held[:, 0], np.arange(len(one) + 1)))
 
 
 def _occurrences(phrases: Phrases, length: int, slop: int, terms: np.ndarray, ends: np.ndarray, positions: np.ndarray) -> tuple:
@@ -94,11 +104,33 @@ def _occurrences(phrases: Phrases, length: int, slop: int, terms: np.ndarray, en
     beyond = np.arange(length) >= phrases.words[:, None]
     listed = np.where(beyond, np.iinfo(np.int64).max, found[at])
     possible = np.flatnonzero(listed.min(axis=1) > 0)
-    rarest_first = np.argsort(listed[possible], axis=1, kind="stable")
-    ranks = rank[at[possible]]
-    rows = np.arange(len(possible))
     # One sorted array holds every list: the word's rank in the high half, the position in the low half.
     postings = np.repeat(np.arange(len(terms)), sizes) << 32 | positions
+    upto = np.cumsum(listed[possible].min(axis=1))
+    parts = np.searchsorted(upto, np.arange(POSTINGS_AT_ONCE, upto[-1] if len(upto) else 0, POSTINGS_AT_ONCE), side="right")
+    found = [
+        _intersected(phrases, part, listed[part], rank[at[part]], slop, ends, sizes, positions, postings)
+        for part in np.split(possible, np.unique(parts))
+        if len(part)
+    ]
+    none = np.empty(0, np.int64)
+    return np.concatenate([none, *(f[0] for f in found)]), np.concatenate([none, *(f[1] for f in found)])
+
+
+def _intersected(
+    phrases: Phrases,
+    part: np.ndarray,
+    listed: np.ndarray,
+    ranks: np.ndarray,
+    slop: int,
+    ends: np.ndarray,
+    sizes: np.ndarray,
+    positions: np.ndarray,
+    postings: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Matches of some phrases: the list of each one's rarest word, less what the other lists rule out."""
+    rarest_first = np.argsort(listed, axis=1, kind="stable")
+    rows = np.arange(len(part))
     first = ranks[rows, rarest_first[:, 0]]
     counts = sizes[first]
     row = np.repeat(rows, counts)
@@ -106,14 +138,39 @@ def _occurrences(phrases: Phrases, length: int, slop: int, terms: np.ndarray, en
     start = positions[np.repeat(ends[first] - counts, counts) + nth] - np.repeat(rarest_first[:, 0], counts)
     inside = start >= 0
     row, start = row[inside], start[inside]
-    for k in range(1, length):
+    for k in range(1, listed.shape[1]):
         offset = rarest_first[row, k]
         wanted = start + offset
         lowest = ranks[row, offset] << 32 | np.maximum(wanted - slop, 0)
         near = postings[np.minimum(np.searchsorted(postings, lowest), len(postings) - 1)]
-        fits = (near >= lowest) & (near <= (ranks[row, offset] << 32 | wanted + slop)) | (offset >= phrases.words[possible[row]])
+        fits = (near >= lowest) & (near <= (ranks[row, offset] << 32 | wanted + slop)) | (offset >= phrases.words[part[row]])
         row, start = row[fits], start[fits]
-    return possible[row], start
+    return part[row], start
+
+
+def _merged(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges of each group, overlapping ones joined."""
+    order = np.lexsort((start, group))
+    group, start, end = group[order], start[order], end[order]
+    # Lifted above those of the groups before, the ends reached so far are one running maximum.
+    lift = np.unique(group, return_inverse=True)[1].ravel() * (int(end.max(initial=0)) + 1)
+    upto = np.maximum.accumulate(end + lift) - lift
+    new = np.ones(len(group), dtype=bool)
+    new[1:] = (group[1:] != group[:-1]) | (start[1:] >= upto[:-1])
+    last = np.append(new[1:], True)[: len(new)]
+    return group[new], start[new], upto[last]
+
+
+def _ranges(phrases: Phrases, phrase: np.ndarray, start: np.ndarray, document: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Document, item, first word and end of every range of words that an item matches."""
+    count, items = max(len(phrases.start), 1), max(len(phrases.names), 1)
+    found, first, end = _merged(document * count + phrase, start, start + phrases.words[phrase])
+    document, phrase = np.divmod(found, count)
+    held = np.diff(phrases.first_item)[phrase]
+    nth = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
+    item = phrases.items[np.repeat(phrases.first_item[phrase], held) + nth]
+    found, first, end = _merged(np.repeat(document, held) * items + item, np.repeat(first, held), np.repeat(end, held))
+    return zip(*(x.tolist() for x in (*np.divmod(found, items), first, end)), strict=True)
 
 
 def _search(phrases: Phrases, length: int, slop: int) -> Callable:
@@ -130,9 +187,8 @@ def _search(phrases: Phrases, length: int, slop: int) -> Callable:
                 whole = start + phrases.words[phrase] <= first_word[document + 1]
                 phrase, start, document = phrase[whole], start[whole], document[whole]
                 matches: list[list[dict]] = [[] for _ in range(len(ids))]
-                for p, s, d in zip(phrase.tolist(), start.tolist(), document.tolist(), strict=True):
-                    found = {"item": phrases.items[phrases.item[p]], "start": s - int(first_word[d]), "words": int(phrases.words[p])}
-                    matches[d].append(found)
+                for d, item, first, end in _ranges(phrases, phrase, start, document):
+                    matches[d].append({"item": phrases.names[item], "start": first - int(first_word[d]), "words": end - first})
                 kind = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("words", pa.int32())]))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -158,7 +214,8 @@ def find_matches(
 ) -> DataFrame:
     """``id``, ``n_words`` and ``matches`` of every indexed document.
 
-    A match has the ``item``, the word where it starts and its number of words.
+    A match has the ``item``, the word where it starts and its number of words;
+    overlapping matches of an item are one.
     Items without an id are searched too; ``item`` is NULL in their matches.
     """
     tests = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")).where(
@@ -184,7 +241,11 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
 
     Items without an id count in ``n_hit`` and ``contaminated``, but ``items`` can't name them.
     """
-    hit = "size(array_distinct(flatten(transform(matches, m -> sequence(m.start, m.start + m.words - 1)))))"
+    ranges = "array_sort(transform(matches, m -> struct(m.start AS start, m.start + m.words AS end)))"
+    hit = (
+        f"aggregate({ranges}, struct(0 AS upto, 0 AS hit), (s, r) -> struct(greatest(s.upto, r.end) AS upto,"
+        " s.hit + greatest(0, r.end - greatest(r.start, s.upto)) AS hit), s -> s.hit)"
+    )
     return find_matches(build_index(documents, key, text), items).selectExpr(
         f"id AS `{key}`",
         "n_words",

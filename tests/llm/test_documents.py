@@ -156,6 +156,23 @@ def test_shards_depend_on_keys_alone(documents):
         assert slots == list(range(len(slots)))
 
 
+def test_repetitive_items_are_found_like_any_other(spark):
+    # Made-up tables of equal or alternating words, in the benchmark and in the documents.
+    same, two = "0 " * 20_000, " ".join(random.Random(1).choices("01", k=3000))
+    texts = ["0 " * 200_000, "x " + "0 " * 9, "x " + "0 " * 10 + "y " * 40, two * 3, "0 1 " * 30, "1 " + "0 " * 11 + "1"]
+    tests = [("a", same), ("b", same), ("c", two), ("d", "0 1 " * 500), (None, "y " * 12)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = contamination(documents, spark.createDataFrame(tests, "item_id string, text string")).collect()
+    windows = {n: {tuple(t.split()[k : k + 10]) for k in range(len(t.split()) - 9)} for n, t in tests}
+    for row in found:
+        words = texts[row.doc_id].split()
+        held = [tuple(words[k : k + 10]) for k in range(len(words) - 9)]
+        every = set().union(*windows.values())
+        hit = {k + j for k, w in enumerate(held) if w in every for j in range(10)}
+        names = sorted(n for n, w in windows.items() if n and w & set(held))
+        assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (len(words), len(hit), names, bool(hit))
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     assert near_duplicates(none).count() == 0
