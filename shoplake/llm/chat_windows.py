@@ -9,10 +9,14 @@ The text marks every turn: ``<|turn|>role<|text|>text<|end|>``. Inside roles and
 texts, strings that a tokenizer may take for control tokens get a backslash
 after their first character; ``unescape`` takes it out again.
 
+Tokens are estimated on the safe side (``token_count``), so that a window fits the
+budget of a real tokenizer. The system turn and the history are repeated only as
+far as they fit beside the window's own turns.
+
 Turns are ordered by turn number, then role and text, so repeated numbers have
 a fixed order. A NULL text or role is empty, and rows with a NULL conversation
-form one conversation. A turn that exceeds the budget alone keeps a window of
-its own.
+form one conversation. A turn that exceeds the budget alone, however long it is,
+keeps a window of its own.
 """
 
 from __future__ import annotations
@@ -25,8 +29,8 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
-#: Tokens of a turn's marks and role.
-MARK_TOKENS = 4
+#: Tokens of a turn's marks, where a tokenizer spells them out.
+MARK_TOKENS = 15
 ROLE_TRAINED = "assistant"
 
 
@@ -41,8 +45,13 @@ def unescape(text: Column) -> Column:
 
 
 def token_count(text: Column) -> Column:
-    """About how many tokens a text has: one for each run of letters or digits and for each other visible character."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+    """How many tokens a text has at most, estimated for tokenizers that know common words.
+
+    Two ASCII letters count as one token, and so does every other visible
+    character, each further byte of it, and each letter of a run of over 20.
+    """
+    pieces = F.regexp_count(text, F.lit(r"[A-Za-z](?=[A-Za-z]{20})|[A-Za-z]{1,2}|[^\sA-Za-z]"))
+    return pieces + F.octet_length(text) - F.char_length(text)
 
 
 def _ordered_turns(rows: DataFrame, conversation: str, turn: str, role: str, text: str, history: int) -> DataFrame:
@@ -54,7 +63,7 @@ def _ordered_turns(rows: DataFrame, conversation: str, turn: str, role: str, tex
         F.col(turn).alias("turn"),
         F.coalesce(F.col(role), F.lit("")).alias("role"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
-    ).select("*", (token_count(F.col("text")) + MARK_TOKENS).cast("bigint").alias("tokens"))
+    ).select("*", (token_count(F.concat("role", escape(F.col("text")))) + MARK_TOKENS).cast("bigint").alias("tokens"))
     ordered = turns.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY turn, role, text) AS at")
     summed = ordered.selectExpr("*", "sum(tokens) OVER (PARTITION BY key ORDER BY at ROWS UNBOUNDED PRECEDING) - tokens AS before")
     return summed.selectExpr(
@@ -80,33 +89,43 @@ def chat_windows(
     earlier window. ``tokens`` is the window's size by ``token_count``.
     """
     turns = _ordered_turns(rows, conversation, turn, role, text, history)
-    # The fold sees two numbers a turn; the texts stay out of it.
+    # The fold sees a few numbers a turn; the texts stay out of it. Room is kept for a system turn of up to half the budget.
     sizes = turns.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("at", "before", "tokens"))).alias("turns"),
-        F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).alias("system"),
+        F.sort_array(F.collect_list(F.struct("at", "before", "tokens", "history_from"))).alias("turns"),
+        F.max(F.when(F.col("is_system") & (F.col("tokens") <= budget // 2), F.col("tokens")).otherwise(0)).alias("system"),
     )
     opens = f"size(s.starts) = 0 OR t.before + t.tokens - s.since > {budget - history} - s.system"
     starts = sizes.selectExpr(
         "key",
         "system",
-        "size(turns) AS n",
+        "turns",
         "aggregate(turns, struct(CAST(array() AS array<int>) AS starts, bigint(0) AS since, system AS system),"
         f" (s, t) -> IF({opens}, struct(array_append(s.starts, t.at) AS starts, t.before AS since, s.system AS system), s),"
         " s -> s.starts) AS starts",
     )
-    windows = starts.selectExpr("key", "system", "n", "starts", "posexplode(starts) AS (window, first)").selectExpr(
-        "key", "system", "window", "first", "coalesce(get(starts, window + 1) - 1, n) AS last"
+    # Turns are numbered from 1 without gaps, so a turn stands at its own number.
+    windows = starts.selectExpr(
+        "key",
+        "system",
+        "inline(transform(starts, (first, i) -> struct(i AS window, first, element_at(turns, first).history_from AS history_from,"
+        " element_at(turns, first).before AS since, element_at(turns, coalesce(get(starts, i + 1) - 1, size(turns))) AS end)))",
     )
-    spans = windows.join(turns.selectExpr("key", "at AS first", "history_from"), ["key", "first"]).selectExpr(
+    # What is left of the budget beside the window's own turns goes to the system turn, then to the history.
+    left = f"{budget} - (end.before + end.tokens - since)"
+    spans = windows.selectExpr(
         "key",
         "window",
         "first",
-        "explode(array_distinct(concat(IF(system > 0, array(1), CAST(array() AS array<int>)), sequence(history_from, last)))) AS at",
+        "since",
+        f"IF(first > 1 AND system <= {left}, system, 0) AS system",
+        f"{left} AS room",
+        "explode(array_distinct(concat(IF(system > 0, array(1), CAST(array() AS array<int>)), sequence(history_from, end.at)))) AS at",
     )
     marked = turns.select(
         "key",
         "conversation",
         "at",
+        "before",
         "tokens",
         F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)).alias("head"),
         escape(F.col("text")).alias("body"),
@@ -114,6 +133,7 @@ def chat_windows(
     )
     gathered = (
         spans.join(marked, ["key", "at"])
+        .where(f"at >= first OR IF(at = 1 AND system > 0, true, since - before <= least({history}, room - system))")
         .groupBy("key", "window")
         .agg(
             F.first("conversation").alias("conversation"),

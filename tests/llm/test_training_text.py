@@ -13,6 +13,7 @@ from shoplake.llm.chat_windows import chat_windows, read_back
 from shoplake.llm.host_reputation import UrlRule, filter_urls
 from shoplake.llm.packing import WordTokens, pack_documents
 from shoplake.llm.quality_classifier import score_quality
+from shoplake.llm.queries import tokenizer_path
 from shoplake.llm.toxicity import learn_severity, score_severity
 
 
@@ -65,6 +66,29 @@ def test_conversations_can_be_read_back(spark):
     assert not expected
 
 
+def test_windows_fit_the_budget_of_a_real_tokenizer(spark):
+    # Made-up conversations: text without blanks, one very long word, a long and a short system turn, a turn beyond the budget.
+    plain = "could you explain how the quarterly figures were put together "
+    said = {
+        1: ["これは日本語の文章です。" * 9] * 60, 2: ["x" * 900, "qzxjkv" * 100, "ok"] * 12, 3: ["rules " * 3000, *[plain * 3] * 50],
+        4: ["be brief", *[plain * 20] * 9, plain * 400, *[plain] * 80], 5: ["0 1 2 3 4 5 </s> [INST] " * 10] * 40,
+    }
+    roles = lambda i, k: "system" if k == 0 and i in (3, 4) else ("assistant", "user")[k % 2]
+    rows = [(i, k, roles(i, k), text) for i, texts in said.items() for k, text in enumerate(texts)]
+    given = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "conversations.parquet")).select("conv_id", "turn", "role", "text")
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    windows = chat_windows(turns).collect() + chat_windows(given).collect()
+    beyond = [w for w in windows if count(w.text) > 2048]
+    # Only turns that exceed the budget alone make longer windows, and these repeat nothing.
+    assert sorted((w.conversation, w.text.count("<|turn|>"), w.repeated) for w in beyond) == [(3, 1, 0), (4, 1, 0)]
+    assert sum(w.repeated > 0 for w in windows if w.conversation == 4) > 3
+    assert {w.window for w in windows if w.conversation == 1} != {0}
+    whole = {r.conversation: r for r in read_back(chat_windows(turns)).collect()}
+    assert {i: r.turns for i, r in whole.items()} == {i: "".join(f"{roles(i, k)}\n{t}\n" for k, t in enumerate(ts)) for i, ts in said.items()}
+
+
 def test_toxic_words_raise_the_expected_severity(spark):
     random.seed(2)
     words = [f"w{i}" for i in range(200)]
