@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators import companions
 from shoplake.operators import lines as ln
 from shoplake.operators.order_numbers import FOUND, find_orders
 from shoplake.operators.repair import (
@@ -168,6 +169,11 @@ def order_tax_after_repair(spark: SparkSession, tables_dir: str, repairs_root: s
     )
 
 
+def bought_together(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
+    """For each product, the five products most often bought in the same orders."""
+    return companions.bought_together(line_tables(spark, tables_dir, repairs_root)[ORDERS])
+
+
 def orphan_trend(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Daily number of orphan order lines and of the orders they are on."""
     orphans = ln.orphan_lines(line_tables(spark, tables_dir, repairs_root)[ORDERS], ln.ORDER)

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
 )
+from pyspark.sql.utils import AnalysisException
 
 _VALUE_COLUMNS = (
     "value_id BIGINT, entity_type_id INT, attribute_id BIGINT, store_id INT, entity_id BIGINT, value {}"
@@ -140,6 +141,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, all_columns: boo
     return spark.read.schema(schema).parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet rows under ``path``, none if nothing was written there yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class ShopTables:
     """Named access to the tables of one folder, read lazily with fixed schemas.
 

@@ -90,7 +90,9 @@ def _latest_snapshot(spark: SparkSession, output_dir: str) -> tuple[int, str] |
     try:
         markers = spark.read.schema("upto BIGINT, path STRING").json(f"{output_dir.rstrip('/')}/snapshots/_commits/*")
         row = markers.orderBy(F.col("upto").desc(), F.col("path")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return (int(row.upto), row.path) if row is not None else None
 
@@ -105,7 +107,9 @@ def _group_states_now(spark: SparkSession, output_dir: str, finished_only: bool
     snapshot = _latest_snapshot(spark, base)
     try:
         changes = spark.read.schema(_CHANGE_SCHEMA).parquet(f"{base}/changes")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         changes = None
     parts = []
     if changes is not None:
