@@ -93,6 +93,10 @@ def _offers(df: DataFrame, t: ShopTables, cfg: FeedConfig) -> DataFrame:
     )
 
 
+# What ``_details`` adds to a product row.
+OFFER_COLUMNS = ("final_price", "price_copies", "is_in_stock", "stock_copies", "full_image_link")
+
+
 def _details(df: DataFrame, t: ShopTables, cfg: FeedConfig) -> DataFrame:
     """Attach prices, stock flags and the one primary image."""
     images = primary_images(gallery_candidates(t["catalog_product_entity_media_gallery"], cfg)).select(
@@ -108,7 +112,7 @@ def _feed_rows(df: DataFrame, urls: DataFrame, on: Sequence[str], sort: bool) ->
     again by a later join. Sorted rows come newest day first, NULL days last;
     the further keys spread a product with many rows over several sort tasks.
     """
-    feed = split_left_join(df, count_copies(urls, "url_copies"), on).withColumn(
+    feed = split_left_join(df, count_copies(urls, "url_copies"), on, source=urls).withColumn(
         "copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies_of("url_copies", "price_copies", "stock_copies")))
     )
     if not sort:
@@ -197,6 +201,8 @@ def product_feed_by_store(
         .join(descriptions.select("entity_id", *per_store("product_description")), "entity_id", "left")
         .join(weights.select("entity_id", *per_store("shipping_weight")), "entity_id", "left")
     )
+    # Prices, stock and images are the same in every store view, so they are attached before rows are repeated.
+    wide = _details(wide, t, cfg)
     store = F.col("store_id")
 
     def pick(name: str) -> Column:
@@ -214,6 +220,7 @@ def product_feed_by_store(
         pick("product_name"),
         pick("product_description"),
         pick("shipping_weight"),
+        *OFFER_COLUMNS,
     )
     rewrites = t["core_url_rewrite"]
     urls = rewrites.where(
@@ -226,7 +233,7 @@ def product_feed_by_store(
         "store_id",
         prefix_url(cfg.page_url_prefix, "request_path").alias("full_url"),
     )
-    feed = _feed_rows(_details(expanded, t, cfg), urls, ["entity_id", "store_id"], sort)
+    feed = _feed_rows(expanded, urls, ["entity_id", "store_id"], sort)
     return _format(feed, with_url_key=False, with_store=True)
 
 

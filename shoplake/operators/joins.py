@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.sources.scratch import materialize
+
 #: A key with more than this share of the rows is split, so there are fewer than 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.001
 #: Keys with fewer rows are never split: one task joins them easily.
@@ -33,19 +35,28 @@ def copies_of(*columns: str) -> Column:
     return total
 
 
-def split_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int, source: DataFrame | None = None) -> DataFrame | None:
+    """Keys to split and their number of ``_parts``, as a broadcast list of fewer than ``1 / HOT_SHARE`` rows; None without any."""
+    if (source or rows).count() <= hot_rows:
+        return None
+    total = rows.count()
+    counts = rows.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max(hot_rows, total * HOT_SHARE))
+    hot = materialize(counts.select(*on, F.ceil(F.col("_rows") / (total * HOT_SHARE)).cast("int").alias("_parts")))
+    return None if hot.isEmpty() else F.broadcast(hot)
+
+
+def split_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS, *, source: DataFrame | None = None) -> DataFrame:
     """``left.join(right, on, "left")`` with the rows of a hot key dealt to several tasks.
 
     ``right`` should hold different rows (see ``count_copies``), as equal rows
-    go to the same part. The broadcast list of hot keys has fewer than
-    ``1 / HOT_SHARE`` rows at any data size.
+    go to the same part. Hot keys are looked for once, in a job of its own; without
+    any, this is a plain join. ``source`` may name the rows that ``right`` was
+    counted from, which are counted faster.
     """
     on = list(on)
-    counts = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()
-    hot = F.broadcast(
-        counts.where((F.col("_rows") > hot_rows) & (share > HOT_SHARE)).select(*on, F.ceil(share / HOT_SHARE).cast("int").alias("_parts"))
-    )
+    hot = hot_keys(right, on, hot_rows, source)
+    if hot is None:
+        return left.join(right, on, "left")
     values = [c for c in right.columns if c not in on]
     parts = F.coalesce(F.col("_parts"), F.lit(1))
     dealt = right.join(hot, on, "left").select(
