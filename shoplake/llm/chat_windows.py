@@ -63,7 +63,7 @@ def _ordered_turns(rows: DataFrame, conversation: str, turn: str, role: str, tex
         F.col(turn).alias("turn"),
         F.coalesce(F.col(role), F.lit("")).alias("role"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
-    ).select("*", (token_count(F.concat("role", escape(F.col("text")))) + MARK_TOKENS).cast("bigint").alias("tokens"))
+    ).select("*", (token_count(F.concat("role", "text")) + MARK_TOKENS).cast("bigint").alias("tokens"))
     ordered = turns.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY turn, role, text) AS at")
     summed = ordered.selectExpr("*", "sum(tokens) OVER (PARTITION BY key ORDER BY at ROWS UNBOUNDED PRECEDING) - tokens AS before")
     return summed.selectExpr(
