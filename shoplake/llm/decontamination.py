@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.row_ids import ROW, with_row_ids, without_rows
+from shoplake.llm.row_ids import free_name, with_row_ids, without_rows
 from shoplake.llm.words import ALNUM_WORDS, batches_by_size, word_codes
 from shoplake.sources.scratch import materialize
 
@@ -257,5 +257,6 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``documents`` in which no phrase of a test item occurs, with all their columns."""
-    rows = with_row_ids(documents, key)
-    return without_rows(rows, contamination(rows, items, ROW, text).where("contaminated"))
+    row = free_name(documents, "row")
+    rows = with_row_ids(documents, key, row)
+    return without_rows(rows, contamination(rows, items, row, text).where("contaminated"), row)

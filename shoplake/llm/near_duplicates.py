@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import components
-from shoplake.llm.row_ids import ROW, with_row_ids, without_rows
+from shoplake.llm.row_ids import free_name, with_row_ids, without_rows
 from shoplake.llm.words import FOLDED_WORDS, batches_by_size, sequence_codes, word_codes
 from shoplake.sources.scratch import materialize
 
@@ -238,5 +238,6 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
 
     Rows are grouped by their texts alone, also if they share a key or have none.
     """
-    rows = with_row_ids(documents, key)
-    return without_rows(rows, near_duplicates(rows, ROW, text).where("NOT kept"))
+    row = free_name(documents, "row")
+    rows = with_row_ids(documents, key, row)
+    return without_rows(rows, near_duplicates(rows, row, text).where("NOT kept"), row)

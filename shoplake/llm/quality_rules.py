@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.row_ids import ROW, with_row_ids, without_rows
+from shoplake.llm.row_ids import free_name, with_row_ids, without_rows
 from shoplake.sources.scratch import materialize
 
 BLANK = r"[\\x20\\x09-\\x0D]"
@@ -239,5 +239,6 @@ def apply_rules(measured: DataFrame, rules: list[Rule], key: str = "doc_id", kee
 
 def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``documents`` that ``judge`` keeps, with all their columns; rows that share an id are judged apart."""
-    rows = with_row_ids(documents, key)
-    return without_rows(rows, judge(rows, labels, key=key, text=text, keep=(ROW,)).where("NOT kept"))
+    row = free_name(documents, "row")
+    rows = with_row_ids(documents, key, row)
+    return without_rows(rows, judge(rows, labels, key=key, text=text, keep=(row,)).where("NOT kept"), row)

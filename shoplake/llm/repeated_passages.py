@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shoplake.llm.row_ids import free_name
 from shoplake.llm.words import EXACT_WORDS, batches_by_size, full_windows, sequence_codes, text_buffers, word_codes, word_spans
 
 PASSAGE_WORDS = 13
@@ -251,15 +252,17 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     All rows and columns stay; ``text`` keeps its other words and the white
     space after them, and is unchanged if nothing is removed. ``_n_words`` and
-    ``_n_removed`` are added. ``key`` is an integer column.
+    ``_n_removed`` are added, and replace columns of these names. ``key`` is an integer column.
     """
     session = documents.sparkSession
+    documents = documents.drop("_n_words", "_n_removed")
+    batch = free_name(documents, "batch")
     prefixes = prefix_groups(documents.select(F.col(text).cast("string")))
     batches = max(1, -(-prefixes.words // BATCH_WORDS))
-    rows = documents.withColumn("_batch", F.expr(f"pmod(xxhash64(`{key}`, `{text}`), {batches})")).repartition(
-        int(session.conf.get("spark.sql.shuffle.partitions")), "_batch"
+    rows = documents.withColumn(batch, F.expr(f"pmod(xxhash64(`{key}`, `{text}`), {batches})")).repartition(
+        int(session.conf.get("spark.sql.shuffle.partitions")), batch
     )
-    by_batch = rows.groupBy("_batch")
+    by_batch = rows.groupBy(batch)
     seeds = by_batch.applyInArrow(_send_seeds(key, text, length, batches), "batch bigint, group bigint, seeds binary")
     shared = seeds.groupBy("group").applyInArrow(_shared_seeds, "batch bigint, seeds binary")
     suffixes = by_batch.cogroup(shared.groupBy("batch")).applyInArrow(

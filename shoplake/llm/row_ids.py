@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplake.sources.scratch import materialize
 
-ROW = "_row"
-
 
 def free_name(documents: DataFrame, wanted: str) -> str:
     """``wanted`` behind as many underscores as it takes to name no column of ``documents``."""
@@ -19,7 +17,7 @@ def free_name(documents: DataFrame, wanted: str) -> str:
     return name
 
 
-def with_row_ids(documents: DataFrame, key: str, row: str = ROW) -> DataFrame:
+def with_row_ids(documents: DataFrame, key: str, row: str) -> DataFrame:
     """``documents`` with a column ``row`` that no two rows share; it grows with ``key``, NULL last.
 
     Keys that are all different serve as they are. Otherwise the rows are
@@ -33,6 +31,6 @@ def with_row_ids(documents: DataFrame, key: str, row: str = ROW) -> DataFrame:
     return materialize(ordered.withColumn(row, F.monotonically_increasing_id()))
 
 
-def without_rows(documents: DataFrame, dropped: DataFrame, row: str = ROW) -> DataFrame:
+def without_rows(documents: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
     """``documents`` without the rows whose ``row`` is in ``dropped``, and without that column."""
     return documents.join(dropped.select(row), row, "left_anti").drop(row)

@@ -173,6 +173,20 @@ def test_repetitive_items_are_found_like_any_other(spark):
         assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (len(words), len(hit), names, bool(hit))
 
 
+def test_columns_named_like_our_own_are_kept(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "aabc"]
+    taken = "_row string, _batch string, _n_words string"
+    documents = spark.createDataFrame([(i, t, "r", "b", "n") for i, t in enumerate(texts)], f"doc_id bigint, text string, {taken}")
+    items = spark.createDataFrame([(1, texts[3])], "item_id int, text string")
+    kept = [
+        drop_near_duplicates(documents), drop_contaminated(documents, items), keep_good(documents, spark.createDataFrame([], "doc_id bigint, quality int")),
+    ]
+    assert [sorted(r.doc_id for r in k.collect()) for k in kept] == [[0, 2, 3], [0, 1, 2], [0, 1, 2, 3]]
+    assert all(k.columns == documents.columns and {(r._row, r._batch, r._n_words) for r in k.collect()} == {("r", "b", "n")} for k in kept)
+    cut = remove_repeats(documents)
+    assert {(r.doc_id, r._row, r._batch, r._n_words, r._n_removed) for r in cut.collect()} == {(i, "r", "b", 60, 60 * (i == 1)) for i in range(4)}
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     assert near_duplicates(none).count() == 0
