@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import companions
 from shoplake.operators import lines as ln
+from shoplake.operators.lost_children import lost_children
 from shoplake.operators.order_numbers import FOUND, find_orders
 from shoplake.operators.repair import (
     AUDIT_COLUMNS,
@@ -219,6 +220,12 @@ def childless_parents(spark: SparkSession, tables_dir: str, repairs_root: str |
     return out
 
 
+def find_lost_children(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
+    """For configurable lines without a child, the line of the same cart or order that may be it under another SKU."""
+    t = line_tables(spark, tables_dir, repairs_root)
+    return lost_children(t[QUOTES], t[ORDERS])
+
+
 def misflagged_parents(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Orphans by the SKU test that do have child lines, with the children's SKUs."""
     t = line_tables(spark, tables_dir, repairs_root)
