@@ -4,6 +4,9 @@ Alternating star operations: each node's neighbours are linked to the smallest
 of them, first the larger neighbours, then the smaller ones, until nothing
 changes. That takes few steps even for long chains, and the number of edges
 never grows. Every step is written to the checkpoint folder.
+
+A node may have a large share of all edges. Joins on such a hub would end in one
+task, so hubs are looked up in a broadcast table, which their share keeps short.
 """
 
 from __future__ import annotations
@@ -13,6 +16,19 @@ from pyspark.sql import functions as F
 
 from shoplake.sources.scratch import materialize
 
+#: A key with more than this share of the rows is a hub, so there are fewer than 1 / HUB_SHARE of them.
+HUB_SHARE = 0.001
+
+
+def join_hubs_apart(rows: DataFrame, found: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows.join(found, key)``, with hubs broadcast.
+
+    ``found`` has one row for each key, with the number of its rows in ``n``;
+    these numbers add up to at most ``total``.
+    """
+    hubs = F.broadcast(found.where(F.col("n") > total * HUB_SHARE))
+    return rows.join(hubs, key).unionByName(rows.join(hubs.select(key), key, "left_anti").join(found, key)).drop("n")
+
 
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node with an edge that is not the smallest itself."""
@@ -26,13 +42,12 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
             return links.select("node", F.col("to").alias("component"))
         before = now
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.min("to").alias("_least"))
+        least = both.groupBy("node").agg(F.min("to").alias("_least"), F.count("*").alias("n"))
         larger = (
-            both.where("to > node")
-            .join(least, "node")
+            join_hubs_apart(both.where("to > node"), least, "node", 2 * now[0])
             .select(F.col("to").alias("node"), F.least("_least", "node").alias("to"))
             .distinct()
         )
-        smallest = larger.groupBy("node").agg(F.min("to").alias("_least"))
-        smaller = larger.join(smallest, "node").where("to != _least").select(F.col("to").alias("node"), F.col("_least").alias("to"))
-        links = materialize(smaller.unionByName(smallest.withColumnRenamed("_least", "to")).distinct())
+        smallest = larger.groupBy("node").agg(F.min("to").alias("_least"), F.count("*").alias("n"))
+        smaller = join_hubs_apart(larger, smallest, "node", now[0]).where("to != _least").selectExpr("to AS node", "_least AS to")
+        links = materialize(smaller.unionByName(smallest.selectExpr("node", "_least AS to")).distinct())

@@ -9,9 +9,13 @@ numbers of a document are its sketch. The steps:
    values. As a pair that shares half of them also shares one of the rarest
    half, only that half of each sketch is looked up: a passage that many
    documents quote brings no candidates.
-3. Documents that meet in a list are gathered into candidate groups. A large
-   group is cut into blocks, and each pair of blocks is one piece of work.
-4. Inside, the overlap of the two sketches estimates the similarity of every
+3. Documents that meet in a list are gathered into candidate groups. Pages made
+   from one template meet too, although they are less similar. So the members of
+   a large group are looked up again with a much longer sketch. Its estimate is
+   closer, so the rarest three tenths do, and those are a page's own words. What
+   is still large is cut into blocks, and each pair of blocks is one piece of work.
+4. Inside, documents whose rarest quarter of shingles occurs nowhere else are left
+   out, which is exact. For the others, the overlap of the two sketches estimates the similarity of every
    pair, and pairs that may reach the threshold are verified on their full
    shingle sets. Pairs that earlier links already connect are skipped, so the
    links written are fewer than the documents.
@@ -29,17 +33,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.components import components
+from shoplake.llm.components import components, join_hubs_apart
 from shoplake.llm.row_ids import free_name, with_row_ids, without_rows
 from shoplake.llm.words import FOLDED_WORDS, batches_by_size, sequence_codes, word_codes
 from shoplake.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
+#: Values in the sketches by which large candidate groups are looked up again.
+LONG_SKETCH = 2048
+#: Share of its retained values that a document has in common with one of similarity 0.75: lower for the short
+#: sketch, which is less exact. A pair has fewer with a chance of at most 5e-6.
+COMMON, LONG_COMMON = 0.5, 0.7
 #: Linked if 100 * intersection >= THRESHOLD * union.
 THRESHOLD = 75
-#: Shingles in a block of a candidate group, on average.
+#: Shingles in a block of a candidate group, on average; a short document counts as LEAST_SHINGLES.
 BLOCK_SHINGLES = 1_000_000
+LEAST_SHINGLES = 200
 #: Text bytes handled at a time inside a task.
 BATCH_BYTES = 4 << 20
 #: Standard deviations by which an estimate may miss the threshold and still be verified: a true pair is lost with a chance of 2e-6.
@@ -76,11 +86,20 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 SAME_SET = ["n_shingles", "digest_a", "digest_b"]
 
 
-def _scattered(buckets: int):
+PACKED = "bucket int, values binary, ids binary, sizes binary"
+
+
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _with_sets(batches):
+        sketches = [s.as_py()[: 8 * LONG_SKETCH] for s in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
+
+
+def _scattered(buckets: int, long: bool = False):
     """Retained values of many sketches, packed by bucket: one row for each bucket and batch."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _long_sketches(batches) if long else batches:
             sketches = [np.frombuffer(x, dtype=np.uint64) for x in batch.column(1).to_pylist()]
             if not sketches:
                 continue
@@ -120,25 +139,44 @@ def _shared(table: pa.Table) -> pa.Table:
     )
 
 
-def candidate_groups(classes: DataFrame) -> DataFrame:
-    """``id`` and ``group`` of the classes whose sketches may overlap by half with another's."""
-    session = classes.sparkSession
-    buckets = 4 * int(session.conf.get("spark.sql.shuffle.partitions"))
-    packed = classes.select("id", "sketch").mapInArrow(_scattered(buckets), "bucket int, values binary, ids binary, sizes binary")
+def _meeting(packed: DataFrame, common: float) -> DataFrame:
+    """``id`` and ``group`` of the documents that may have the share ``common`` of their retained values in common with another."""
     shared = packed.groupBy("bucket").applyInArrow(_shared, "id bigint, value bigint, held_by bigint, size int")
-    # Values that no other sketch holds are the rarest, so they use up their part of the rarest half.
+    # Values that no other sketch holds are the rarest, so they use up their part of the values to look up.
     rarest = (
         shared.groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("values"), F.min("size").alias("size"))
-        .selectExpr("id", "explode(slice(values, 1, greatest(0, size(values) - int(ceil(size / 2)) + 1))) AS held")
+        .selectExpr("id", f"explode(slice(values, 1, greatest(0, size(values) - int(ceil(size * {common}D)) + 1))) AS held")
         .selectExpr("id", "held.value AS value")
     )
     lists = materialize(rarest)
-    leaders = lists.groupBy("value").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    met = components(lists.join(leaders, "value"), "id", "leader")
+    leaders = lists.groupBy("value").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count("*").alias("n"))
+    met = components(join_hubs_apart(lists, leaders.where("leader < last"), "value", lists.count()), "id", "leader")
     return met.selectExpr("node AS id", "component AS group").union(met.select("component", "component").distinct())
 
 
+def candidate_groups(classes: DataFrame) -> DataFrame:
+    """``id`` and ``group`` of the classes whose ``sketch`` may agree enough with another's."""
+    buckets = 4 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _meeting(classes.select("id", "sketch").mapInArrow(_scattered(buckets), PACKED), COMMON)
+
+
+def finer_groups(rows: DataFrame) -> DataFrame:
+    """Candidate groups of the documents ``id`` and ``text``, by long sketches."""
+    buckets = 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _meeting(rows.select("id", "text").mapInArrow(_scattered(buckets, long=True), PACKED), LONG_COMMON)
+
+
+def _in_blocks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The members of ``groups``, dealt to the ``blocks`` of their group."""
+    members = groups.join(sizes.select("id", "n_shingles").distinct(), "id")
+    blocks = members.groupBy("group").agg(
+        F.expr(f"int(ceil(sum(greatest(n_shingles, {LEAST_SHINGLES})) / {BLOCK_SHINGLES}))").alias("blocks")
+    )
+    placed = members.join(blocks, "group").selectExpr("id", "group", "blocks", "int(pmod(xxhash64(id), blocks)) AS side")
+    return materialize(placed.distinct())
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the last column, the text, by the shingle set."""
     for batch in batches:
@@ -149,6 +187,20 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], sets], [*batch.schema.names[:-1], "shingles"])
 
 
+def _with_partners(sets: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """Positions of the sets that have one of their rarest members in common with another's.
+
+    Two sets of similarity THRESHOLD and more always do, if each gives all but
+    that share of its members, and one more. ``counts`` tells how many sets hold a member.
+    """
+    rank = np.empty(len(counts), dtype=np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    rarest = [np.sort(rank[s])[: len(s) + 1 - -(-THRESHOLD * len(s) // 100)] for s in sets]
+    members = np.concatenate(rarest)
+    shared = np.bincount(members, minlength=1)[members] > 1
+    return np.flatnonzero(np.logical_or.reduceat(shared, np.cumsum([0, *map(len, rarest[:-1])])))
+
+
 def _links(table: pa.Table) -> pa.Table:
     """Links between the documents of a pair of blocks that connect all those of similarity THRESHOLD and more."""
     ids = table.column("id").to_numpy()
@@ -158,6 +210,10 @@ def _links(table: pa.Table) -> pa.Table:
     _, numbered = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     full = [numbered[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    partnered = _with_partners(full, np.bincount(numbered))
+    if not len(partnered):
+        return pa.table({"a": ids[:0], "b": ids[:0]})
+    ids, sides, sizes, full = ids[partnered], sides[partnered], sizes[partnered], [full[i] for i in partnered.tolist()]
     # As the numbers keep the order of the hash values, a sketch is the start of a set.
     sketch = np.concatenate([f[:SKETCH_SIZE] for f in full])
     starts = np.concatenate([[0], np.cumsum(np.minimum(sizes, SKETCH_SIZE))[:-1]])
@@ -214,9 +270,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         rows.mapInArrow(_sketches, "id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, sketch binary")
     )
     classes = sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*SAME_SET).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
-    members = candidate_groups(classes).join(sketched.select("id", "n_shingles").distinct(), "id")
-    blocks = members.groupBy("group").agg(F.expr(f"int(ceil(sum(n_shingles) / {BLOCK_SHINGLES}))").alias("blocks"))
-    placed = members.join(blocks, "group").selectExpr("id", "group", "blocks", "int(pmod(xxhash64(id), blocks)) AS side").distinct()
+    placed = _in_blocks(candidate_groups(classes), sketched)
+    large = placed.where("blocks > 1")
+    if not large.isEmpty():
+        finer = finer_groups(rows.join(large.select("id"), "id", "left_semi"))
+        placed = placed.where("blocks = 1").unionByName(_in_blocks(finer, sketched))
     work = placed.selectExpr("id", "group", "side", "explode(sequence(0, blocks - 1)) AS other").selectExpr(
         "id", "group", "side", "least(side, other) AS low", "greatest(side, other) AS high"
     )

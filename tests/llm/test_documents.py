@@ -7,8 +7,10 @@ from collections import Counter
 
 import pytest
 
+from shoplake.llm import near_duplicates as near_duplicates_module
+from shoplake.llm.components import components
 from shoplake.llm.decontamination import build_index, contamination, drop_contaminated, find_matches
-from shoplake.llm.near_duplicates import MARGIN, SKETCH_SIZE, THRESHOLD, drop_near_duplicates, near_duplicates
+from shoplake.llm.near_duplicates import MARGIN, SKETCH_SIZE, THRESHOLD, drop_near_duplicates, finer_groups, near_duplicates
 from shoplake.llm.quality_rules import STATISTICS, judge, keep_good, text_statistics
 from shoplake.llm.repeated_passages import remove_repeats
 from shoplake.llm.sharding import assign_shards
@@ -97,6 +99,26 @@ def test_near_duplicates(documents, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if component[i] == i}
 
 
+def test_pages_of_one_template_are_told_apart_from_near_copies(spark, monkeypatch):
+    """Made-up pages share three fifths of their words; every tenth also has a copy with one other word."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", 5_000)
+    template = [f"menu{i}" for i in range(180)]
+    pages = {10 * i: template + [f"page{i}word{j}" for j in range(120)] for i in range(200)}
+    copies = {i + 1: [*words[:-1], "changed"] for i, words in pages.items() if i % 100 == 0}
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in (pages | copies).items()], "id bigint, text string")
+    groups = finer_groups(rows).collect()
+    assert {(r.id, r.group) for r in groups} == {(i, i // 10 * 10) for c in copies for i in (c, c - 1)}
+    found = near_duplicates(rows, "id")
+    assert {r.id: r.component_id for r in found.collect()} == {i: i // 10 * 10 for i in pages | copies}
+
+
+def test_a_hub_and_long_chains_are_connected(spark):
+    edges = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 5040)] + [(7000, 6990), (6990, 6995), (1, 1)]
+    found = components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b")
+    expected = {i: 0 for i in range(1, 3000)} | {i: 5000 for i in range(5001, 5041)} | {7000: 6990, 6995: 6990}
+    assert {r.node: r.component for r in found.collect()} == expected
+
+
 def test_estimates_seldom_reject_a_true_pair():
     # Of a large document and three quarters of it, the shared values of a sketch are binomially distributed.
     share, n = THRESHOLD / 100, SKETCH_SIZE
