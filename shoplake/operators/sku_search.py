@@ -4,7 +4,8 @@ Two texts within two edits of each other become equal when at most two letters a
 left out of each. Every SKU is therefore listed under all texts that remain when up
 to two letters are left out, and SKUs that meet under one of them are compared
 exactly. No other pairs are, however large the catalog is. A SKU of n letters has about
-n * n / 2 such texts.
+n * n / 2 such texts, so the lists are many times larger than the SKUs they come from.
+They are made in many tasks and merged, never broadcast.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ def shortened(text: str) -> Column:
     return F.expr(f"array_distinct(transform({left}, t -> xxhash64(t)))")
 
 
+def listed(skus: DataFrame, text: str) -> DataFrame:
+    """Each different ``text`` of ``skus`` under the hash ``left`` of everything it can be shortened to."""
+    parts = int(skus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A given number of partitions stays, where the few bytes of the SKUs alone would be put into one task.
+    return skus.select(text).repartition(parts, text).distinct().select(text, F.explode(shortened(text)).alias("left"))
+
+
 def suggest_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each ``sku`` of ``lines`` that ``catalog`` lacks: all catalog SKUs nearest to it, within ``MAX_EDITS``.
 
@@ -39,15 +47,14 @@ def suggest_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     unknown = lines.select("sku").where("sku IS NOT NULL").distinct().join(known, "sku", "left_anti")
     asked = unknown.select("sku", fold_sku("sku").alias("typed"))
     held = known.select(F.col("sku").alias("suggested_sku"), fold_sku("sku").alias("name"))
-    typed = asked.select("typed").distinct().select("typed", F.explode(shortened("typed")).alias("left"))
-    names = held.select("name").distinct().select("name", F.explode(shortened("name")).alias("left"))
     near = (
-        typed.join(names, "left")
+        # Spark takes the lists to be as small as the SKUs and would broadcast them.
+        listed(asked, "typed").join(listed(held, "name").hint("merge"), "left")
         .select("typed", "name")
         .distinct()
         .select("*", F.levenshtein("typed", "name", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
+        .select("*", F.expr("min(distance) OVER (PARTITION BY typed) AS least"))
     )
-    nearest = near.groupBy("typed").agg(F.min("distance").alias("distance"))
-    found = near.join(nearest, ["typed", "distance"]).join(held, "name").select("typed", "suggested_sku", "distance")
+    found = near.where("distance = least").join(held, "name").select("typed", "suggested_sku", "distance")
     return asked.join(found, "typed", "left").select("sku", "suggested_sku", "distance")

@@ -28,3 +28,12 @@ def test_suggestions_equal_comparing_every_pair(spark):
     found = suggest_skus(table(lines).union(table(lines)), table(catalog))
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
     assert {d for *_, d in expected} == {0, 1, 2, None}
+
+
+def test_lists_of_shortened_skus_are_never_broadcast(spark):
+    # Made-up SKUs, so few that Spark would broadcast either list.
+    table = lambda *skus: spark.createDataFrame([(s,) for s in skus], "sku string")
+    found = suggest_skus(table("MUG-1O", "MUG-2"), table("MUG-10", "MUG-2"))
+    assert [tuple(r) for r in found.collect()] == [("MUG-1O", "MUG-10", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin [left#" in plan and "BroadcastHashJoin [left#" not in plan
