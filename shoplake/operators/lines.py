@@ -166,3 +166,14 @@ def product_by_sku(
     return first.join(names, "product_id", "left").select(
         "sku_key", "product_id", "type_id", "name"
     )
+
+
+def without_product(skus: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of ``skus``, one for each ``sku``, whose SKU no product has exactly.
+
+    This is a left join because Spark moves an anti join ahead of the grouping
+    that made the rows. All lines would then be dealt out by SKU, and those of a
+    best seller would fill one task.
+    """
+    known = products.where("sku IS NOT NULL").select("sku", F.lit(True).alias("_known")).distinct()
+    return skus.join(known, "sku", "left").where("_known IS NULL").select(*skus.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import fold_sku
+from shoplake.operators.lines import without_product
 
 MAX_EDITS = 2
 
@@ -44,7 +45,7 @@ def suggest_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     both NULL for a SKU that nothing is near to. NULL SKUs are ignored.
     """
     known = catalog.select("sku").where("sku IS NOT NULL").distinct()
-    unknown = lines.select("sku").where("sku IS NOT NULL").distinct().join(known, "sku", "left_anti")
+    unknown = without_product(lines.select("sku").where("sku IS NOT NULL").distinct(), catalog)
     asked = unknown.select("sku", fold_sku("sku").alias("typed"))
     held = known.select(F.col("sku").alias("suggested_sku"), fold_sku("sku").alias("name"))
     near = (

@@ -256,16 +256,10 @@ def dangling_quote_links(spark: SparkSession, tables_dir: str, repairs_root: str
 def unknown_line_skus(spark: SparkSession, tables_dir: str, repairs_root: str | None = None) -> DataFrame:
     """Line SKUs matching no catalog SKU, per side, with the number of lines carrying them."""
     t = line_tables(spark, tables_dir, repairs_root)
-    known = t["catalog_product_entity"].where(F.col("sku").isNotNull()).select("sku").distinct()
     out = None
     for side, _, lines in _both_sides(t):
-        frame = (
-            lines.where(F.col("sku").isNotNull())
-            .groupBy("sku")
-            .agg(F.count_distinct("item_id").alias("lines"))
-            .join(known, "sku", "left_anti")
-            .select(F.lit(side).alias("side"), "sku", "lines")
-        )
+        counts = lines.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count_distinct("item_id").alias("lines"))
+        frame = ln.without_product(counts, t["catalog_product_entity"]).select(F.lit(side).alias("side"), "sku", "lines")
         out = frame if out is None else out.unionByName(frame)
     return out
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from conftest import data_root
+from rows import write_tables
 
 from shoplake.plans import attributes, catalog, lines, maintenance
 from shoplake.plans.reference_sql import available
@@ -37,3 +38,13 @@ def test_feed_is_newest_day_first_with_nulls_last(spark):
     days = [products[r.entity_id] for r in catalog.product_feed(spark, tables).collect()]
     keys = [(d is None, -(d.toordinal()) if d else 0) for d in days]
     assert keys == sorted(keys)
+
+
+def test_lines_are_counted_by_sku_before_they_meet_the_catalog(spark, tmp_path):
+    # Made-up lines: one unknown SKU, stored twice on line 2.
+    cart = [{"item_id": 1, "sku": "MUG"}, {"item_id": 2, "sku": "CUP"}, {"item_id": 2, "sku": "CUP"}, {"item_id": 3, "sku": "CUP"}]
+    folder = write_tables(spark, str(tmp_path), catalog_product_entity=[{"entity_id": 1, "sku": "MUG"}], sales_flat_quote_item=cart)
+    unknown = lines.unknown_line_skus(spark, folder)
+    assert [tuple(r) for r in unknown.collect()] == [("quote", "CUP", 2)]
+    plan = unknown._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
