@@ -238,6 +238,16 @@ def _value_rules(copied: tuple[str, ...], zero_if_null: tuple[str, ...], zero: t
     return rules
 
 
+def _parents(lines: DataFrame, made: DataFrame) -> DataFrame:
+    """The line that each row of ``made`` names in ``item_id``, once even if the table holds copies of it.
+
+    Only configurable lines lack a child, so no others are looked through. Copies
+    are told by their ids, so that only the columns a caller reads are shuffled.
+    """
+    configurable = lines.where(F.col("product_type") == F.lit(CONFIGURABLE))
+    return configurable.join(made, "item_id").dropDuplicates(["item_id", "new_quote_item_id"])
+
+
 def quote_children(
     audit: DataFrame, quote_lines: DataFrame, options: RepairOptions = RepairOptions()
 ) -> DataFrame:
@@ -249,7 +259,7 @@ def quote_children(
         F.col("product_type").alias("child_product_type"),
         "product_name",
     )
-    parents = quote_lines.join(made, "item_id").distinct()
+    parents = _parents(quote_lines, made)
     empty_rules = LITERAL_EMPTY_RULES if options.literal else ""
     rules = _value_rules(QUOTE_COPIED, QUOTE_ZERO_IF_NULL, QUOTE_ZERO)
     rules.update(
@@ -277,7 +287,7 @@ def order_children(
         F.col("product_type").alias("child_product_type"),
         "product_name",
     )
-    parents = order_lines.join(made, "item_id").distinct()
+    parents = _parents(order_lines, made)
     empty_rules = LITERAL_EMPTY_RULES if options.literal else ""
     rules = _value_rules(ORDER_COPIED, ORDER_ZERO_IF_NULL, ORDER_ZERO)
     rules.update(

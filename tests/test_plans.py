@@ -48,3 +48,21 @@ def test_lines_are_counted_by_sku_before_they_meet_the_catalog(spark, tmp_path):
     assert [tuple(r) for r in unknown.collect()] == [("quote", "CUP", 2)]
     plan = unknown._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_new_children_read_only_the_columns_asked_for(spark, tmp_path):
+    # Made-up lines that lack their child; the cart line is stored twice.
+    line = {"sku": "MUG", "product_type": "configurable"}
+    folder = write_tables(
+        spark,
+        str(tmp_path),
+        catalog_product_entity=[{"entity_id": 1, "sku": "MUG", "type_id": "simple"}],
+        sales_flat_quote_item=[{"item_id": 5, "quote_id": 2, **line}] * 2,
+        sales_flat_order_item=[{"item_id": 7, "order_id": 3, "quote_item_id": 5, **line}],
+    )
+    children = lines.repair_line_items_literal(spark, folder)
+    assert "ReadSchema" in _plan(children) and "row_total" not in _plan(children)
+    assert sorted(tuple(r) for r in children.collect()) == [
+        ("order", 7, "MUG", None, "simple", "'"),
+        ("quote", 5, "MUG", None, "configurable", "'"),
+    ]
