op13_hard_negatives: rank only rows that can enter an anchor's best

Symptom: The search for hard negatives spent most of its time in Python, 400 CPU seconds per GB of embeddings.
Evidence: A profile showed three quarters of that in sorting, once per score window, every scored row of a tile, though few rows lie in a window and beat what an anchor already has.
Fix: Rows that fit no window or can't beat the anchor's best so far are left out before ranking, and anchors are scored in groups of 1,024 so that the scores need less memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 272 -> 168 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7389 -> 801 s, shuffle 2.11 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.26 GB, longest task 246 -> 20 s, peak JVM execution memory of a task 275 -> 241 MB; with hot keys, at 0.6 GB of input CPU 208 -> 183 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -44,6 +44,8 @@ TILE_ROWS = 256
 #: Vector components in a block of rows, and in a block of anchors.
 BLOCK_VALUES = 1 << 19
 ANCHOR_VALUES = 1 << 18
+#: Anchors scored against a tile at a time, which bounds the memory for their scores.
+SCORED_ANCHORS = 1024
 
 #: More than the rounding errors of an angle, and of a score as a share of both norms.
 ANGLE_SLACK, SCORE_SLACK = 1e-6, 1e-9
@@ -114,11 +116,21 @@ def score_bounds(anchors: _Block, rows: _Block, tile: np.ndarray) -> tuple[np.nd
 def _scores(anchors: np.ndarray, rows: np.ndarray, bound: float) -> np.ndarray:
     """Exact inner products of whole vectors; beyond ``EXACT`` with Python's own whole numbers."""
     if bound < EXACT:
-        return (anchors @ rows.T).astype(np.int64)
+        return anchors @ rows.T
     whole = np.frompyfunc(int, 1, 1)
     return whole(anchors) @ whole(rows).T
 
 
+def _merged(best: np.ndarray, asking: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest keys of each line of ``best`` and of those ``keys`` that belong to it: ``asking`` holds their lines, in rising order."""
+    place = np.arange(len(asking)) - np.searchsorted(asking, asking)
+    listed = np.full((len(best), place.max(initial=-1) + 1), NONE, dtype=best.dtype)
+    listed[asking, place] = keys
+    keep, both = best.shape[1], np.concatenate([best, listed], axis=1)
+    both = np.sort(both, axis=1) if best.dtype == object else np.partition(both, -keep, axis=1)
+    return np.sort(both[:, -keep:], axis=1)
+
+
 def best_rows(anchors: _Block, rows: _Block, low: np.ndarray, high: np.ndarray, same: bool, keep: int) -> np.ndarray:
     """Rows of ``anchor``, ``window``, ``row`` and ``score``: the best rows in each score window of each anchor.
 
@@ -138,18 +150,23 @@ def best_rows(anchors: _Block, rows: _Block, low: np.ndarray, high: np.ndarray,
     for tile in rows.tiles():
         least, most = score_bounds(anchors, rows, tile)
         worst = np.where(best[:, :, 0] == NONE, -np.inf, (best[:, :, 0] // total).astype(float))
-        wanted = np.flatnonzero(((most[:, None] >= np.maximum(low, worst)) & (least[:, None] <= high)).any(axis=1))
-        if not len(wanted):
-            continue
-        scores = _scores(anchors.vectors[wanted], rows.vectors[tile], bound)
-        equal = anchor_labels[wanted][:, None] == row_labels[tile]
-        allowed = equal & (row_ids[tile] != anchor_ids[wanted][:, None]) if same else ~equal
-        keys = scores * total + (total - 1 - tile)
-        for w in range(low.shape[1]):
-            fits = allowed & (scores >= low[wanted, w, None]) & (scores <= high[wanted, w, None])
-            both = np.concatenate([best[wanted, w], np.where(fits, keys, NONE)], axis=1)
-            both = np.sort(both, axis=1) if kind is object else np.partition(both, -keep, axis=1)
-            best[wanted, w] = np.sort(both[:, -keep:], axis=1)
+        needed = np.maximum(low, worst)
+        wanted = np.flatnonzero(((most[:, None] >= needed) & (least[:, None] <= high)).any(axis=1))
+        lowest, highest = np.where(low <= high, needed, np.inf).min(axis=1), high.max(axis=1)
+        for start in range(0, len(wanted), SCORED_ANCHORS):
+            some = wanted[start : start + SCORED_ANCHORS]
+            scores = _scores(anchors.vectors[some], rows.vectors[tile], bound)
+            # Few rows lie in any window and beat the anchor's best so far. Only these are ranked.
+            rough = scores.astype(float, copy=False)
+            fits = (rough >= lowest[some, None]) & (rough <= highest[some, None])
+            asking, column = np.nonzero(fits & ((anchor_labels[some, None] == row_labels[tile]) == same))
+            other = row_ids[tile[column]] != anchor_ids[some[asking]]
+            asking, column = asking[other], column[other]
+            scores = scores[asking, column].astype(kind)
+            keys = scores * total + (total - 1 - tile[column])
+            for w in range(low.shape[1]):
+                fits = (scores >= low[some[asking], w]) & (scores <= high[some[asking], w])
+                best[some, w] = _merged(best[some, w], asking[fits], keys[fits])
     anchor, window, _ = np.nonzero(best != NONE)
     keys = best[best != NONE]
     scores = np.clip(keys // total, NONE, np.iinfo(np.int64).max).astype(np.int64)

@@ -68,6 +68,23 @@ def test_far_tiles_are_not_scored(monkeypatch):
         assert (true.min(axis=1) >= least).all() and (true.max(axis=1) <= most).all()
 
 
+def test_only_rows_that_beat_the_best_so_far_are_ranked(monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = np.floor(256 * rng.normal(size=(2000, 8)))
+    norms = np.linalg.norm(vectors, axis=1)
+    columns = {"id": range(2000), "label": [i % 2 for i in range(2000)], "norm": norms, "vector": vectors.tolist(), "angles": hn._angles(vectors, norms, np.eye(8)).tolist()}
+    block = hn._Block(hn.pa.table(columns))
+    ranked, merged = [], hn._merged
+    monkeypatch.setattr(hn, "SCORED_ANCHORS", 300)
+    monkeypatch.setattr(hn, "_merged", lambda best, asking, keys: ranked.append(len(keys)) or merged(best, asking, keys))
+    high = np.full((2000, 1), 300_000)
+    found = hn.best_rows(block, block, -high, high, False, 3)
+    scores = vectors @ vectors.T
+    fits = (np.abs(scores) <= 300_000) & (np.arange(2000)[:, None] % 2 != np.arange(2000) % 2)
+    assert found[:, 3].reshape(2000, 3).tolist() == np.sort(np.where(fits, scores, -np.inf), axis=1)[:, -3:].tolist()
+    assert sum(ranked) < fits.sum() / 3
+
+
 def test_huge_components_repeated_ids_and_empty_tables(spark):
     rows = [(i, [2.0**20 * (i % 7 + 1), float(i)], "ab"[i % 2]) for i in range(30)]
     table = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
