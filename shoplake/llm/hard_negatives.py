op13_hard_negatives: read the embeddings once and test them with compiled code

Symptom: The search for hard negatives read its input four times and spent 234 JVM CPU seconds per GB, more than on the search itself.
Evidence: Each read tested every vector component with a lambda that Spark doesn't compile, and another pass through Python stored the vectors as doubles with their angles.
Fix: Usable rows are stored once, before they are counted, with array_contains as the test; single-precision vectors stay so, and angles are computed where vectors are compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 272 -> 168 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7389 -> 801 s, shuffle 2.11 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.26 GB, longest task 246 -> 20 s, peak JVM execution memory of a task 275 -> 241 MB; with hot keys, at 0.6 GB of input CPU 208 -> 183 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -24,7 +24,10 @@ equal scores the smaller id comes first. Scores beyond 64 bits are cut to that r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -68,17 +71,12 @@ def _angles(vectors: np.ndarray, norms: np.ndarray, references: np.ndarray) -> n
     return np.arccos(np.clip(vectors @ references.T / lengths, -1, 1))
 
 
-def _measure(width: int, references: np.ndarray) -> Callable:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Make vectors whole and add their norms and angles."""
-        for batch in batches:
-            vectors = np.floor(SCALE * _matrix(batch.column("vector"), width))
-            norms = np.linalg.norm(vectors, axis=1)
-            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64())) for x in (vectors, _angles(vectors, norms, references))]
-            columns = [batch.column("id"), batch.column("label"), batch.column("anchor"), lists[0], pa.array(norms), lists[1]]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "label", "anchor", "vector", "norm", "angles"])
-
-    return measure
+def _measured(table: pa.Table, references: np.ndarray) -> pa.Table:
+    """``table`` with whole vectors, their norms and their angles to the references."""
+    vectors = np.floor(SCALE * _matrix(table.column("vector"), references.shape[1]))
+    norms = np.linalg.norm(vectors, axis=1)
+    lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]) for x in (vectors, _angles(vectors, norms, references))]
+    return table.drop_columns("vector").append_column("vector", lists[0]).append_column("norm", pa.array(norms)).append_column("angles", lists[1])
 
 
 class _Block:
@@ -173,10 +171,10 @@ def best_rows(anchors: _Block, rows: _Block, low: np.ndarray, high: np.ndarray,
     return np.stack([anchor, window, (total - 1 - keys % total).astype(np.int64), scores], axis=1)
 
 
-def _positives(keep: int) -> Callable:
+def _positives(keep: int, references: np.ndarray) -> Callable:
     def find(anchors: pa.Table, rows: pa.Table) -> pa.Table:
         """The best rows of the anchors' own labels in one block."""
-        a, r = _Block(anchors), _Block(rows)
+        a, r = _Block(_measured(anchors, references)), _Block(_measured(rows, references))
         everything = np.full((len(a.ids), 1), np.inf)
         found = best_rows(a, r, -everything, everything, True, keep)
         return pa.table({"anchor_id": a.ids.take(found[:, 0]), "positive_id": r.ids.take(found[:, 2]), "positive_score": found[:, 3]})
@@ -184,10 +182,10 @@ def _positives(keep: int) -> Callable:
     return find
 
 
-def _negatives(keep: int) -> Callable:
+def _negatives(keep: int, references: np.ndarray) -> Callable:
     def find(anchors: pa.Table, rows: pa.Table) -> pa.Table:
         """The best rows of other labels in one block, for each positive of each anchor."""
-        a, r = _Block(anchors), _Block(rows)
+        a, r = _Block(_measured(anchors, references)), _Block(_measured(rows, references))
         positives = a.table.column("positives").combine_chunks()
         offsets, listed = positives.offsets.to_numpy(), positives.flatten()
         low, high = (np.full((len(a.ids), int(np.diff(offsets).max(initial=1))), x, dtype=np.int64) for x in (1, 0))
@@ -209,14 +207,19 @@ def _negatives(keep: int) -> Callable:
 
 
 def _usable(embeddings: DataFrame, anchor: Column, key: str, vector: str, label: str) -> DataFrame:
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    # Single-precision vectors stay so until they are compared, at half the bytes.
+    number = "float" if embeddings.select(vector).dtypes[0][1] == "array<float>" else "double"
+    # NULL if the vector lacks the value but holds a NULL. Unlike a lambda over the components, this is compiled.
+    finite = ~reduce(or_, (F.array_contains("vector", F.lit(x).cast(number)) for x in (math.nan, math.inf, -math.inf)))
     rows = embeddings.select(
         F.col(key).alias("id"), F.col(label).alias("label"), F.coalesce(anchor, F.lit(False)).alias("anchor"),
-        F.col(vector).cast("array<double>").alias("vector"),
+        F.col(vector).cast(f"array<{number}>").alias("vector"),
     ).where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull() & finite)
+    rows = materialize(rows)
     if rows.groupBy("id").count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy("id").agg(F.min(F.struct("label", "vector", "anchor")).alias("row")).select("id", "row.label", "row.anchor", "row.vector")
+    first = rows.groupBy("id").agg(F.min(F.struct("label", "vector", "anchor")).alias("row"))
+    return materialize(first.select("id", "row.label", "row.anchor", "row.vector"))
 
 
 def _ranked(found: DataFrame, group: str, score: str, key: str, keep: int) -> DataFrame:
@@ -242,26 +245,20 @@ def mine_hard_negatives(
     rows = _usable(embeddings, anchor, key, vector, label)
     count, anchors, width = rows.agg(F.count("*"), F.count_if("anchor"), F.max(F.size("vector"))).first()
     width = max(1, width or 0)
-    references = rows.orderBy(F.xxhash64("id")).limit(REFERENCES).select("vector").collect()
-    directions = _matrix(pa.array([r.vector for r in references] or [[0.0]], pa.list_(pa.float64())), width)
+    nearby = rows.orderBy(F.xxhash64("id")).limit(REFERENCES).select("vector").collect()
+    references = _matrix(pa.array([r.vector for r in nearby] or [[0.0]], pa.list_(pa.float64())), width)
     fields = {f.name: f.dataType.simpleString() for f in rows.schema}
-    measured = materialize(
-        rows.mapInArrow(
-            _measure(width, directions),
-            f"id {fields['id']}, label {fields['label']}, anchor boolean, vector array<double>, norm double, angles array<double>",
-        )
-    )
     row_blocks, anchor_blocks = -(-count * width // BLOCK_VALUES) or 1, -(-anchors * width // ANCHOR_VALUES) or 1
     dealt, every = "int(pmod(xxhash64(id), {})) AS {}", "explode(sequence(0, {} - 1)) AS {}"
-    searched = measured.selectExpr("*", dealt.format(row_blocks, "part"), every.format(anchor_blocks, "share")).groupBy("part", "share")
+    searched = rows.selectExpr("*", dealt.format(row_blocks, "part"), every.format(anchor_blocks, "share")).groupBy("part", "share")
 
     def search(asking: DataFrame, find: Callable, schema: str) -> DataFrame:
         placed = asking.selectExpr(*[f"{c} AS {c}" for c in asking.columns], every.format(row_blocks, "part"), dealt.format(anchor_blocks, "share"))
         return placed.groupBy("part", "share").cogroup(searched).applyInArrow(find, schema)
 
-    asking = measured.where("anchor")
+    asking = rows.where("anchor")
     pairs = f"anchor_id {fields['id']}, positive_id {fields['id']}, positive_score bigint"
-    best = _ranked(search(asking, _positives(positives), pairs), "anchor_id", "positive_score", "positive_id", positives)
+    best = _ranked(search(asking, _positives(positives, references), pairs), "anchor_id", "positive_score", "positive_id", positives)
     low, high = window
     wanted = best.groupBy(F.col("anchor_id").alias("id")).agg(
         F.collect_list(
@@ -273,6 +270,6 @@ def mine_hard_negatives(
             )
         ).alias("positives")
     )
-    found = search(asking.join(wanted, "id"), _negatives(negatives), f"{pairs}, negative_id {fields['id']}, negative_score bigint")
+    found = search(asking.join(wanted, "id"), _negatives(negatives, references), f"{pairs}, negative_id {fields['id']}, negative_score bigint")
     hard = _ranked(found, "anchor_id, positive_id", "negative_score", "negative_id", negatives)
     return hard.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -49,6 +49,22 @@ def test_equals_scoring_every_pair(spark, monkeypatch, values):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_single_precision_vectors_from_an_input_read_once(spark):
+    rows = [(i, v and [x if x is None else float(np.float32(x)) for x in v], y) for i, v, y in clustered_rows()]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = SCHEMA.replace("double", "float")
+    table = spark.createDataFrame([(*r, "mine") for r in rows], schema).mapInArrow(counted, schema)
+    found = hn.mine_hard_negatives(table, F.col("vec_id") % 5 == 0)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, lambda i: i % 5 == 0) != []
+    assert read.value == len(rows)
+
+
 def test_far_tiles_are_not_scored(monkeypatch):
     rng = np.random.default_rng(1)
     centres = np.eye(8)
