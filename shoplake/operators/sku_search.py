suggest_skus: shuffle numbers instead of SKUs in the catalog's long lists

Symptom: Suggesting SKUs for unknown ones shuffled 117 MB for 0.10 GB of tables, and read both line tables twice.
Evidence: 93 MB of it were the lists of shortened catalog SKUs, 93 entries for each SKU, and each entry carried the whole SKU and a 64-bit hash; very few entries ever meet one of an unknown SKU.
Fix: Each entry holds two 32-bit hashes, of the shortened text and of the SKU, and SKUs are looked up only for entries that met; the unknown SKUs are found once and kept.
Effect: at 1 GB of input CPU 569 -> 468 s, shuffle 1.99 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 1973 -> 1547 s, shuffle 13.51 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 344 -> 311 MB; with hot keys, at 1 GB of input CPU 500 -> 451 s, shuffle 1.99 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -5,7 +5,10 @@ left out of each. Every SKU is therefore listed under all texts that remain when
 to two letters are left out, and SKUs that meet under one of them are compared
 exactly. No other pairs are, however large the catalog is. A SKU of n letters has about
 n * n / 2 such texts, so the lists are many times larger than the SKUs they come from.
-They are made in many tasks and merged, never broadcast.
+They are made in many tasks and merged, never broadcast. To keep them short, the
+catalog's lists hold a number for each SKU, its hash, and the SKUs that a number
+stands for are looked up once it has met another list. Different texts with the same
+hash only mean that a few more pairs are compared.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import fold_sku
 from shoplake.operators.lines import without_product
+from shoplake.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -27,14 +31,14 @@ def shortened(text: str) -> Column:
         f"concat(left({text}, i - 1), substr({text}, i + 1, j - i - 1), substr({text}, j + 1)))))"
     )
     left = f"concat(array({text}), IF(length({text}) > 0, {one}, array()), IF(length({text}) > 1, {two}, array()))"
-    return F.expr(f"array_distinct(transform({left}, t -> xxhash64(t)))")
+    return F.expr(f"array_distinct(transform({left}, t -> hash(t)))")
 
 
-def listed(skus: DataFrame, text: str) -> DataFrame:
-    """Each different ``text`` of ``skus`` under the hash ``left`` of everything it can be shortened to."""
+def listed(skus: DataFrame, text: str, kept: str) -> DataFrame:
+    """``kept`` of each different ``text`` of ``skus``, under the hash ``left`` of everything the text can be shortened to."""
     parts = int(skus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A given number of partitions stays, where the few bytes of the SKUs alone would be put into one task.
-    return skus.select(text).repartition(parts, text).distinct().select(text, F.explode(shortened(text)).alias("left"))
+    return skus.select(text, kept).repartition(parts, text).distinct().select(kept, F.explode(shortened(text)).alias("left"))
 
 
 def suggest_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -45,17 +49,16 @@ def suggest_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     both NULL for a SKU that nothing is near to. NULL SKUs are ignored.
     """
     known = catalog.select("sku").where("sku IS NOT NULL").distinct()
-    unknown = without_product(lines.select("sku").where("sku IS NOT NULL").distinct(), catalog)
+    unknown = materialize(without_product(lines.select("sku").where("sku IS NOT NULL").distinct(), catalog))
     asked = unknown.select("sku", fold_sku("sku").alias("typed"))
-    held = known.select(F.col("sku").alias("suggested_sku"), fold_sku("sku").alias("name"))
+    held = known.select(F.col("sku").alias("suggested_sku"), fold_sku("sku").alias("name")).withColumn("number", F.hash("name"))
+    # Spark takes the lists to be as small as the SKUs and would broadcast them.
+    met = listed(asked, "typed", "typed").join(listed(held, "name", "number").hint("merge"), "left").select("typed", "number").distinct()
     near = (
-        # Spark takes the lists to be as small as the SKUs and would broadcast them.
-        listed(asked, "typed").join(listed(held, "name").hint("merge"), "left")
-        .select("typed", "name")
-        .distinct()
-        .select("*", F.levenshtein("typed", "name", MAX_EDITS).alias("distance"))
+        met.join(held, "number")
+        .select("typed", "suggested_sku", F.levenshtein("typed", "name", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .select("*", F.expr("min(distance) OVER (PARTITION BY typed) AS least"))
     )
-    found = near.where("distance = least").join(held, "name").select("typed", "suggested_sku", "distance")
+    found = near.where("distance = least").select("typed", "suggested_sku", "distance")
     return asked.join(found, "typed", "left").select("sku", "suggested_sku", "distance")

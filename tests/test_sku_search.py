@@ -1,8 +1,11 @@
 """SKU suggestions against the edit distance of every pair (SKUs made up for the test)."""
 
 import random
+import re
 from functools import cache
 
+from pyspark.sql import functions as F
+
 from shoplake.operators.sku_search import suggest_skus
 
 
@@ -37,3 +40,27 @@ def test_lists_of_shortened_skus_are_never_broadcast(spark):
     assert [tuple(r) for r in found.collect()] == [("MUG-1O", "MUG-10", 1)]
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "SortMergeJoin [left#" in plan and "BroadcastHashJoin [left#" not in plan
+
+
+def test_catalog_lists_hold_numbers_and_lines_are_read_once(spark):
+    # Made-up SKUs.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = lambda *skus: spark.createDataFrame([(s,) for s in skus], "sku string")
+    found = suggest_skus(table("MUG-1O", "MUG-1O", "CUP", None).mapInArrow(counted, "sku string"), table("MUG-10", "mug-10 ", None))
+    assert sorted(map(str, map(tuple, found.collect()))) == ["('CUP', None, None)", "('MUG-1O', 'MUG-10', 1)", "('MUG-1O', 'mug-10 ', 1)"]
+    assert read.value == 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\[number#\d+\], false, \[left#\d+\]", plan) and not re.search(r"\[name#\d+\], false, \[left#\d+\]", plan)
+
+
+def test_catalog_skus_with_the_same_hash_are_told_apart(spark):
+    skus = spark.range(300_000).selectExpr("concat('mug-', id) AS sku")
+    first, second = skus.groupBy(F.hash("sku")).agg(F.min("sku"), F.max("sku"), F.count("*").alias("n")).where("n > 1").first()[1:3]
+    table = lambda *skus: spark.createDataFrame([(s,) for s in skus], "sku string")
+    assert [tuple(r) for r in suggest_skus(table(f"{first}x"), table(first, second)).collect()] == [(f"{first}x", first, 1)]
