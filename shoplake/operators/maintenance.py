carry_reset_ids: skip files without an old id when counting changed references

Symptom: Carrying the reset ids along read every table twice, once to write it and once to count its changed references.
Evidence: The counting scans had no pushed filters, because the comparison with the old id was wrapped in coalesce, so Parquet returned all rows even of tables that never name a moved row.
Fix: The filter compares the referring columns with the old ids directly, which Parquet checks against its statistics and dictionaries before reading; NULL references still don't count.
Effect: at 1 GB of input CPU 555 -> 620 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.54 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2078 -> 1989 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 9.20 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 605 -> 581 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.53 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -186,7 +186,8 @@ def carried_references(df: DataFrame, moved: Mapping[str, int], table_name: Colu
     """
     found = _references(df, moved)
     named = {column: F.coalesce(F.col(column) == old, F.lit(False)) for column, old in found.items()}
-    changed = df.where(reduce(or_, named.values(), F.lit(False))).distinct()
+    # A plain comparison, so that Parquet files skip the parts without an old id.
+    changed = df.where(reduce(or_, (F.col(column) == old for column, old in found.items()), F.lit(False))).distinct()
     counts = changed.groupBy(table_name.alias("table_name")).agg(
         F.array(
             *[

@@ -1,6 +1,7 @@
 """References carried along when the reserved scope rows move to id 0 (rows made up for the test)."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 from rows import write_tables
@@ -45,6 +46,18 @@ def test_references_follow_the_moved_rows_in_one_publication(spark, scratch):
     assert [tuple(r)[1:3] for r in broken_scope_references(spark, version).collect()] == [("customer_group_id", 4)]
 
 
+def test_files_without_an_old_id_are_skipped_when_changes_are_counted(spark, scratch):
+    folder = shop(spark, os.path.join(scratch, "tables"), ROWS)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    try:
+        plan = carry_reset_ids(spark, folder, os.path.join(scratch, "out"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan)
+    assert {"IsNotNull(store_id), EqualTo(store_id,4)", "Or(EqualTo(store_id,4),EqualTo(customer_group_id,2))"} <= set(pushed)
+    assert "" not in pushed
+
+
 def test_a_clash_on_zero_changes_nothing(spark, scratch):
     clash = [*ROWS, ("customer_group", 7, "not logged in  ", None, None, None, None)]
     folder = shop(spark, os.path.join(scratch, "tables"), clash)
